@@ -116,39 +116,49 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int, by: Sequ
     """Equal-width bins over [min, max] of ``value_col`` per ``by`` group, every bin present.
 
     Bin b holds lo + b*w <= v < lo + (b+1)*w and the last bin also holds the maximum; a zero
-    range is widened by 0.5 each way. Values are placed by comparing with the explicit edges,
-    so a value sitting on an edge lands where the edge list says. Bounds are one small row per
-    group, joined back by key; counting is a partial aggregate per (group, bin).
+    range is widened by 0.5 each way.
     """
     keys = list(by) or ["_all"]
-    v = F.col(value_col).cast("double")
     src = values if by else values.withColumn("_all", F.lit(0))
-    vals = src.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    by = keys
-    bounds = (vals.groupBy(*by).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
-              .withColumn("_lo", F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")))
-              .withColumn("_hi", F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")))
-              .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-              .drop("_lo0", "_hi0"))
+    vals = src.select(*keys, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    flat = F.col("_lo0") == F.col("_hi0")
+    bounds = (vals.groupBy(*keys).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
+              .select(*keys, F.when(flat, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
+                      F.when(flat, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
+                      F.lit(bins).alias("_nb")))
+    out = binned_counts(vals, bounds, keys, count_col)
+    return out if by else out.drop("_all")
+
+
+def binned_counts(vals: DataFrame, bounds: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
+    """Count ``_v`` into ``_nb`` equal bins over [_lo, _hi] per key group, every bin present.
+
+    ``bounds`` has one row per group. Values are placed by comparing with the explicit bin
+    edges, so a value sitting on an edge lands in the bin the edge list says. Counting is a
+    partial aggregate per (group, bin); the bin spine is generated from the small bounds table.
+    """
+    keys = list(keys)
+    bw = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb").cast("double"))
     # one bounds row per group; adaptive execution broadcasts it once its real size is known
-    joined = vals.join(bounds, by, "inner")
+    joined = vals.join(bw, keys, "inner")
+    last = F.col("_nb") - 1
     guess = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int")
-    g = F.least(F.greatest(guess, F.lit(0)), F.lit(bins - 1))
+    g = F.least(F.greatest(F.coalesce(guess, F.lit(0)), F.lit(0)), last)
 
     def lower_of(b):
         return F.col("_lo") + b.cast("double") * F.col("_w")
 
-    # settle values near an edge by comparing with the explicit edges
     b1 = F.when((g > 0) & (F.col("_v") < lower_of(g)), g - 1).otherwise(g)
-    b2 = F.when((b1 < bins - 1) & (F.col("_v") >= lower_of(b1 + 1)), b1 + 1).otherwise(b1)
-    counted = joined.withColumn("bin", b2).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias(count_col))
-    spine = bounds.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = (spine.join(counted, by + ["bin"], "left")
-           .select(*by, F.col("bin").cast("int").alias("bin"),
-                   (F.col("_lo") + F.col("bin") * F.col("_w")).alias("lower"),
-                   (F.col("_lo") + (F.col("bin") + 1) * F.col("_w")).alias("upper"),
-                   F.coalesce(F.col(count_col), F.lit(0)).cast("bigint").alias(count_col)))
-    return out if keys != ["_all"] or "_all" in values.columns else out.drop("_all")
+    b2 = F.when((b1 < last) & (F.col("_v") >= lower_of(b1 + 1)), b1 + 1).otherwise(b1)
+    counted = joined.withColumn("bin", b2).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias(count_col))
+    spine = bw.select(*keys, "_lo", "_hi", "_w", "_nb",
+                      F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bin"))
+    upper = F.when(F.col("bin") == F.col("_nb") - 1, F.col("_hi")).otherwise(
+        F.col("_lo") + (F.col("bin") + 1) * F.col("_w"))
+    return (spine.join(counted, keys + ["bin"], "left")
+            .select(*keys, F.col("bin").cast("int").alias("bin"),
+                    (F.col("_lo") + F.col("bin") * F.col("_w")).alias("lower"), upper.alias("upper"),
+                    F.coalesce(F.col(count_col), F.lit(0)).cast("bigint").alias(count_col)))
 
 
 def value_shares(df: DataFrame, key: str, count_col: str = "rows", pct_col: str = "percent") -> DataFrame:
