@@ -19,12 +19,19 @@ DEFAULT_CONF = {
 
 
 def get_session(master: str | None = None, app_name: str = "chartlens",
-                shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the chartlens defaults."""
+                shuffle_partitions: int | None = None, driver_memory: str | None = None,
+                extra: dict | None = None) -> SparkSession:
+    """Build (or reuse) a session with the chartlens defaults.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local runs); on a
+    cluster it comes from the submit configuration.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
