@@ -166,3 +166,21 @@ def test_histogram_edges_and_flat_columns(spark):
     assert a.rows.iloc[-1] == 1 and a.rows.iloc[0] == 1
     flat = got[got.c == "flat"]
     assert flat.rows.sum() == 2 and flat.lower.min() == pytest.approx(6.5) and flat.upper.max() == pytest.approx(7.5)
+
+
+def test_value_table_scans_agree_across_buckets(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(1, 60, 400).astype(float), rng.integers(5, 80, 300).astype(float)
+    df = spark.createDataFrame([(False, float(v)) for v in a] + [(True, float(v)) for v in b], "flag boolean, v double")
+    counts = spark.createDataFrame([(f"k{i}", int(c)) for i, c in enumerate(rng.integers(1, 40, 120))],
+                                   "k string, rows bigint")
+    one = (groups.mann_whitney(df, "flag", "v").first(), groups.gini(counts).first()["gini"],
+           [tuple(r) for r in groups.lorenz(counts, "k").orderBy("position").collect()])
+    monkeypatch.setattr(groups, "VALUES_PER_BUCKET", 7)
+    many = (groups.mann_whitney(df, "flag", "v").first(), groups.gini(counts).first()["gini"],
+            [tuple(r) for r in groups.lorenz(counts, "k").orderBy("position").collect()])
+    assert many[0]["u"] == pytest.approx(one[0]["u"]) and many[0]["z"] == pytest.approx(one[0]["z"])
+    assert many[1] == pytest.approx(one[1])
+    assert many[2] == one[2]
+    pdf = counts.toPandas().sort_values(["rows", "k"])
+    assert [r[3] for r in many[2]] == list(pdf.rows.cumsum())
