@@ -187,4 +187,4 @@ def apply_filters(chart: DataFrame, countries=None, pop_min=None, pop_max=None,
         cond = cond & is_steady(F.col("popularity"))
     elif trend == "declining":
         cond = cond & is_declining(F.col("popularity"), rel)
-    return chart.where(F.coalesce(cond, F.lit(False)))
+    return chart.where(cond)

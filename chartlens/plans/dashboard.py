@@ -27,7 +27,8 @@ REL = rel_sql()
 def growing_tracks_by_country(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Markets charting the most distinct growing tracks (popular, recently released)."""
     chart = chart_entries(spark, tables_dir)
-    growing = chart.where(true_(is_growing(F.col("popularity"), release_date())))
+    # a WHERE drops rows whose test is NULL; the plain predicate lets popularity reach the scan
+    growing = chart.where(is_growing(F.col("popularity"), release_date()))
     counts = distinct_by(growing, "country", "track_id", "tracks")
     top = top_k(counts, "tracks", "country", k)
     named = with_country_name(top, country_names(spark, tables_dir))

@@ -16,7 +16,7 @@ from chartlens.operators.profile import binned_counts
 from chartlens.operators.sampling import split_stratified
 from chartlens.operators.tracks import track_features as derive_features, track_rollup as rollup
 from chartlens.plans.sqlparts import rel_sql
-from chartlens.session import scratch_path
+from chartlens.session import materialize, scratch_path
 from chartlens.sources.tables import chart_entries
 
 #: Validation share and seed of the stratified track split.
@@ -200,7 +200,7 @@ def fit_global_hit(spark: SparkSession, tables_dir: str, trees: int = 100, depth
     """
     table = ml.stable_order(_model_table(complete_rows(chart_entries(spark, tables_dir))), "track_id")
     # one row per track: far smaller than the chart rows, reused by every statistic and tree level
-    table = table.withColumn("label", F.col("global_hit").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    table = materialize(table.withColumn("label", F.col("global_hit").cast("double")))
     train = table.where(~F.col("is_validation"))
     statement = transform_statement(train)
     pipeline = ml.forest_classifier_pipeline(statement, [f"f_{c}" for c in CLASSIFIER_FEATURES], "label",

@@ -67,3 +67,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used before iterative work (repeated model fits): the lineage is cut, so a lost executor
+    re-reads the checkpoint instead of replaying the whole preparation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
