@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlens.operators import models as ml
@@ -291,3 +291,35 @@ def saved_model_batch_scoring(spark: SparkSession, tables_dir: str, model_path:
     scored = model.transform(table.withColumn("label", F.col("global_hit").cast("double")))
     return scored.select("track_id", F.col("prediction").cast("int").alias("prediction"),
                          ml.class1_probability().alias("probability"))
+
+
+def track_chart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track and market, its runs of consecutive chart days ("days on chart" streaks).
+
+    Rows are first reduced to distinct (track, market, day), so re-deliveries count once. A run
+    is found as an island: day minus its position within (track, market) is constant along a
+    run. Windows are partitioned by (track, market), so no partition holds more than one row
+    per chart day. The global chart (NULL market) is a market of its own.
+    """
+    days = (chart_entries(spark, tables_dir)
+            .select("track_id", "country", F.col("snapshot_date").alias("day")).distinct())
+    w = Window.partitionBy("track_id", "country").orderBy("day")
+    islands = days.withColumn("_island", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
+    runs = (islands.groupBy("track_id", "country", "_island")
+                   .agg(F.count(F.lit(1)).alias("_len"), F.min("day").alias("_start")))
+    per_market = runs.groupBy("track_id", "country").agg(
+        F.sum("_len").alias("chart_days"), F.count(F.lit(1)).alias("runs"),
+        F.max("_len").alias("longest_run"), F.min("_start").alias("first_day"),
+        F.max(F.date_add(F.col("_start"), (F.col("_len") - 1).cast("int"))).alias("last_day"))
+    return per_market.select("track_id", "country", "chart_days", "runs", "longest_run", "first_day", "last_day")
+
+
+TRACK_CHART_RUNS_SQL = """
+WITH d AS (SELECT DISTINCT track_id, country, snapshot_date AS day FROM chart_entries),
+i AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY track_id, country ORDER BY day) AS INTEGER) AS island FROM d),
+r AS (SELECT track_id, country, island, count(*) AS len, min(day) AS start, max(day) AS stop FROM i
+      GROUP BY track_id, country, island)
+SELECT track_id, country, sum(len)::BIGINT AS chart_days, count(*)::BIGINT AS runs, max(len)::BIGINT AS longest_run,
+       min(start) AS first_day, max(stop) AS last_day
+FROM r GROUP BY track_id, country
+"""
