@@ -42,23 +42,30 @@ def zscore_stats(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
 
 
-def zscore_sql(c: str, mean: float | None, std: float | None, out: str | None = None) -> str:
-    """``(x - mean) / std``, 0 when the training std is 0."""
-    out = out or c
+def zscore_expr(c: str, mean: float | None, std: float | None) -> str:
+    """SQL for ``(x - mean) / std``; 0 when the training std is 0, NULL when x is NULL."""
     if std is None or mean is None:
-        return f"CAST(NULL AS DOUBLE) AS `{out}`"
+        return "CAST(NULL AS DOUBLE)"
     if std == 0:
-        return f"CASE WHEN `{c}` IS NULL THEN NULL ELSE 0.0D END AS `{out}`"
-    return f"(CAST(`{c}` AS DOUBLE) - {_lit(mean)}) / {_lit(std)} AS `{out}`"
+        return f"CASE WHEN `{c}` IS NULL THEN NULL ELSE 0.0D END"
+    return f"(CAST(`{c}` AS DOUBLE) - {_lit(mean)}) / {_lit(std)}"
 
 
-def minmax_sql(c: str, lo: float | None, hi: float | None, out: str) -> str:
-    """``(x - min) / (max - min)`` from training values, unclipped, 0 when the range is 0."""
+def zscore_sql(c: str, mean: float | None, std: float | None, out: str | None = None) -> str:
+    return f"{zscore_expr(c, mean, std)} AS `{out or c}`"
+
+
+def minmax_expr(c: str, lo: float | None, hi: float | None) -> str:
+    """SQL for ``(x - min) / (max - min)`` from training values, unclipped, 0 when the range is 0."""
     if lo is None or hi is None:
-        return f"CAST(NULL AS DOUBLE) AS `{out}`"
+        return "CAST(NULL AS DOUBLE)"
     if hi == lo:
-        return f"CASE WHEN `{c}` IS NULL THEN NULL ELSE 0.0D END AS `{out}`"
-    return f"(CAST(`{c}` AS DOUBLE) - {_lit(lo)}) / {_lit(hi - lo)} AS `{out}`"
+        return f"CASE WHEN `{c}` IS NULL THEN NULL ELSE 0.0D END"
+    return f"(CAST(`{c}` AS DOUBLE) - {_lit(lo)}) / {_lit(hi - lo)}"
+
+
+def minmax_sql(c: str, lo: float | None, hi: float | None, out: str) -> str:
+    return f"{minmax_expr(c, lo, hi)} AS `{out}`"
 
 
 def first_component(train: DataFrame, a: str, b: str) -> tuple[float, float, float, float]:
@@ -86,9 +93,14 @@ def first_component(train: DataFrame, a: str, b: str) -> tuple[float, float, flo
     return ma, mb, ua * sign, ub * sign
 
 
-def projection_sql(a: str, b: str, comp: tuple[float, float, float, float], out: str) -> str:
+def projection_expr(a: str, b: str, comp: tuple[float, float, float, float]) -> str:
+    """SQL projecting (a, b), centred on the training means, on the unit principal axis."""
     ma, mb, ua, ub = comp
-    return f"((CAST(`{a}` AS DOUBLE) - {_lit(ma)}) * {_lit(ua)} + (CAST(`{b}` AS DOUBLE) - {_lit(mb)}) * {_lit(ub)}) AS `{out}`"
+    return f"((CAST(`{a}` AS DOUBLE) - {_lit(ma)}) * {_lit(ua)} + (CAST(`{b}` AS DOUBLE) - {_lit(mb)}) * {_lit(ub)})"
+
+
+def projection_sql(a: str, b: str, comp: tuple[float, float, float, float], out: str) -> str:
+    return f"{projection_expr(a, b, comp)} AS `{out}`"
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -156,19 +156,20 @@ def _model_table(chart: DataFrame) -> DataFrame:
 
 
 def transform_statement(train: DataFrame) -> str:
-    """SQL applying the training-track statistics: min-max year, z-scores, energy/loudness component."""
+    """SQL applying training-track statistics: min-max scaled year, z-scores of every scaled
+    feature (missing values at the training mean, i.e. 0) and the energy/loudness component.
+
+    The statistics are a handful of scalars computed on the training tracks; the statement is
+    stored inside the saved pipeline, so scoring replays exactly these transforms.
+    """
     yr = train.agg(F.min("release_year").alias("lo"), F.max("release_year").alias("hi")).first()
+    year_expr = ml.minmax_expr("release_year", yr["lo"], yr["hi"])
     comp = ml.first_component(train, "energy", "loudness")
-    with_year = train.withColumn("release_year_scaled", F.expr(
-        ml.minmax_sql("release_year", yr["lo"], yr["hi"], "release_year_scaled").rsplit(" AS ", 1)[0]))
-    stats = ml.zscore_stats(with_year, SCALED_FEATURES)
-    year_sql = ml.minmax_sql("release_year", yr["lo"], yr["hi"], "release_year_scaled")
-    inner = f"SELECT *, {year_sql} FROM __THIS__"
-    zs = ", ".join(f"coalesce({ml.zscore_sql(c, *stats[c], out='_').rsplit(' AS ', 1)[0]}, 0.0D) AS `f_{c}`"
-                   for c in SCALED_FEATURES)
-    pc = ml.projection_sql("energy", "loudness", comp, f"f_{COMPONENT}")
-    pc_expr, pc_name = pc.rsplit(" AS ", 1)
-    return f"SELECT *, {zs}, coalesce({pc_expr}, 0.0D) AS {pc_name} FROM ({inner})"
+    stats = ml.zscore_stats(train.withColumn("release_year_scaled", F.expr(year_expr)), SCALED_FEATURES)
+    scaled = ", ".join(f"coalesce({ml.zscore_expr(c, *stats[c])}, 0.0D) AS `f_{c}`" for c in SCALED_FEATURES)
+    component = f"coalesce({ml.projection_expr('energy', 'loudness', comp)}, 0.0D) AS `f_{COMPONENT}`"
+    with_year = f"SELECT *, {year_expr} AS `release_year_scaled` FROM __THIS__"
+    return f"SELECT *, {scaled}, {component} FROM ({with_year})"
 
 
 def hit_feature_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
