@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.columns import (finite, is_declining, is_growing, is_steady, release_date,
                                          round_half_even, strict_date)
 from chartlens.operators.lookup import bounded_broadcast
+from chartlens.operators.ordered import with_range_bucket
 
 TRENDS = ("growing", "steady", "declining")
 #: Join key standing for the global chart (NULL market) in the market fan-out.
@@ -153,12 +154,33 @@ def matching_rows(chart: DataFrame, parsed: DataFrame, cols: list[str]) -> DataF
 
 
 def filtered_preview(chart: DataFrame, parsed: DataFrame, n: int = 1000,
-                     cols: tuple[str, ...] = ("row_id", "track_id", "country", "popularity")) -> DataFrame:
-    """Per request, its first n matching rows by row_id plus the request's full match count."""
-    m = matching_rows(chart, parsed, list(cols))
+                     cols: tuple[str, ...] = ("row_id", "track_id", "country", "popularity"),
+                     buckets: int | None = None) -> DataFrame:
+    """Per request, its first n matching rows by row_id plus the request's full match count.
+
+    Rows are cut into row_id ranges. A cube of (range, market, popularity, release date) counts
+    tells, per request, how many rows match in each range; a request only needs the ranges
+    up to the one where its running count reaches n. Rows are then joined to requests on
+    (market key, range), so a broad request reads its first range or two instead of the whole
+    table, and the total match count comes from the same cube.
+    """
+    rows = with_range_bucket(
+        chart.select(*cols, release_date().alias("rel")).withColumn("_mkey", _market_key(F.col("country"))),
+        "row_id", buckets)
+    cube = (rows.groupBy("_bucket", "_mkey", "country", "popularity", "rel").agg(F.count(F.lit(1)).alias("_n")))
+    fan = _fan_out(parsed, rows.select("_mkey"))
+    per_range = (fan.join(cube, "_mkey")
+                    .where(request_matches(F.col("popularity"), F.col("rel"), F.col("country"), True))
+                    .groupBy("request_id", "_bucket").agg(F.sum("_n").alias("_m")))
+    before = Window.partitionBy("request_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (per_range.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
+                       .where(F.col("_before") < n).select("request_id", "_bucket"))
+    allowed = fan.join(needed, "request_id")
+    matched = (rows.join(bounded_broadcast(allowed), ["_mkey", "_bucket"])
+                   .where(request_matches(F.col("popularity"), F.col("rel"), F.col("country"), True)))
     w = Window.partitionBy("request_id").orderBy("row_id")
-    first_n = m.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
-    counts = filtered_kpis(chart, parsed).select("request_id", "matched_rows")
+    first_n = matched.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    counts = per_range.groupBy("request_id").agg(F.sum("_m").cast("bigint").alias("matched_rows"))
     return first_n.join(counts, "request_id").select("request_id", "row_id", "matched_rows",
                                                      *[c for c in cols if c != "row_id"])
 

@@ -90,17 +90,18 @@ def test_filtered_kpis_and_preview_match_brute_force(spark, request, which):
         got = flt.filtered_kpis(chart, parsed).toPandas().sort_values("request_id").reset_index(drop=True)
         want = _brute_kpis(chart.toPandas(), parsed.toPandas()).sort_values("request_id").reset_index(drop=True)
         pd.testing.assert_frame_equal(got, want, check_dtype=False)
-        prev = flt.filtered_preview(chart, parsed, n=50).toPandas()
+        prev = flt.filtered_preview(chart, parsed, n=50, buckets=6).toPandas()
         counts = dict(zip(want.request_id, want.matched_rows))
         for rid, part in prev.groupby("request_id"):
             assert len(part) == min(50, counts[rid]) and (part.matched_rows == counts[rid]).all()
         assert set(prev.request_id) == {rid for rid, c in counts.items() if c > 0}
 
 
-def test_preview_rows_are_the_first_matches(spark, sf001):
+@pytest.mark.parametrize("buckets", [1, 9])
+def test_preview_rows_are_the_first_matches(spark, sf001, buckets):
     chart = chart_entries(spark, sf001)
     parsed = flt.parse_requests(_requests(spark)).where("request_id = 7")
-    prev = flt.filtered_preview(chart, parsed, n=20).toPandas()
+    prev = flt.filtered_preview(chart, parsed, n=20, buckets=buckets).toPandas()
     pdf = chart.toPandas()
     rel = pd.to_datetime(pdf.album_release_date.where(
         pdf.album_release_date.fillna("").str.fullmatch(r"\d{4}-\d{2}-\d{2}")), errors="coerce")
