@@ -144,7 +144,8 @@ def filtered_kpis(chart: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def matching_rows(chart: DataFrame, parsed: DataFrame, cols: list[str]) -> DataFrame:
     """(request_id, chart columns) for every chart row matching every request's filters."""
-    rows = chart.select(*cols, release_date().alias("rel")).withColumn("_mkey", _market_key(F.col("country")))
+    tested = list(dict.fromkeys([*cols, "country", "popularity", "album_release_date"]))
+    rows = chart.select(*tested, release_date().alias("rel")).withColumn("_mkey", _market_key(F.col("country")))
     keys = rows.select("_mkey").distinct()
     fan = _fan_out(parsed, keys)
     # the fanned-out requests are small next to the chart rows; broadcast them when bounded
