@@ -160,3 +160,60 @@ def strongest_correlations(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def correlation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, maximum and minimum signed r over the audio column pairs."""
     return corr_summary(correlation_pairs(chart_entries(spark, tables_dir), AUDIO13))
+
+
+def _schema_columns():
+    from chartlens.sources.tables import CHART_SCHEMA
+    return [(f.name, f.dataType.typeName()) for f in CHART_SCHEMA.fields]
+
+
+def _usable_sql(name: str, kind: str) -> str:
+    return finite_sql(f"CAST({name} AS DOUBLE)") if kind == "double" else f"CAST({name} AS DOUBLE)"
+
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+    quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+    FROM (SELECT {_usable_sql(c, k)} AS v FROM chart_entries)"""
+    for c, k in _schema_columns() if k in ("long", "integer", "double") and c != "row_id")
+
+_MISSING = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if k == "double" else "") + ")::BIGINT AS missing, count(*) AS n FROM chart_entries"
+    for c, k in _schema_columns())
+
+MISSING_PROFILE_SQL = f"""
+WITH m AS ({_MISSING})
+SELECT column_name, missing, CASE WHEN n > 0 THEN 100.0 * missing / n ELSE 0.0 END AS percent,
+       CAST(row_number() OVER (ORDER BY missing DESC, column_name) AS INTEGER) AS rank,
+       CAST(count(*) FILTER (WHERE missing > 0) OVER () AS INTEGER) AS any_missing
+FROM m
+"""
+
+TOP_MISSING_COLUMNS_SQL = f"""
+SELECT rank, column_name, missing, percent FROM ({MISSING_PROFILE_SQL}) WHERE rank <= 10
+"""
+
+
+def _pairs_sql() -> str:
+    parts = []
+    for i, a in enumerate(AUDIO13):
+        for j, b in enumerate(AUDIO13):
+            if i < j:
+                x, y = finite_sql(f"CAST({a} AS DOUBLE)"), finite_sql(f"CAST({b} AS DOUBLE)")
+                parts.append(f"SELECT {i} AS i, {j} AS j, '{a}' AS feature1, '{b}' AS feature2, "
+                             f"CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+                             f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END AS r "
+                             f"FROM chart_entries")
+    return " UNION ALL ".join(parts)
+
+
+STRONGEST_CORRELATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, i, j) AS INTEGER) AS rank, feature1, feature2, r
+FROM ({_pairs_sql()}) WHERE r IS NOT NULL AND abs(r) > 0.3 ORDER BY abs(r) DESC, i, j LIMIT 10
+"""
+
+CORRELATION_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS INTEGER) AS pairs, avg(r) AS mean_r, max(r) AS max_r, min(r) AS min_r
+FROM ({_pairs_sql()}) WHERE r IS NOT NULL
+"""

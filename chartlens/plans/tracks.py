@@ -324,3 +324,18 @@ SELECT track_id, country, sum(len)::BIGINT AS chart_days, count(*)::BIGINT AS ru
        min(start) AS first_day, max(stop) AS last_day
 FROM r GROUP BY track_id, country
 """
+
+
+HIT_POPULARITY_BOX_SQL = """
+WITH t AS (SELECT track_id, bool_or(country IS NULL) AS global_hit,
+                  avg(CASE WHEN isfinite(popularity) THEN popularity END) AS pop
+           FROM chart_entries GROUP BY track_id),
+v AS (SELECT global_hit, pop FROM t WHERE pop IS NOT NULL AND global_hit IS NOT NULL),
+q AS (SELECT global_hit, quantile_cont(pop, 0.25) AS q1, quantile_cont(pop, 0.5) AS median,
+             quantile_cont(pop, 0.75) AS q3 FROM v GROUP BY 1),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.global_hit, q1, median, q3, min(pop) FILTER (WHERE pop >= lo AND pop <= hi) AS lower_whisker,
+       max(pop) FILTER (WHERE pop >= lo AND pop <= hi) AS upper_whisker,
+       count(*) FILTER (WHERE pop < lo OR pop > hi)::BIGINT AS outliers
+FROM v JOIN f ON v.global_hit = f.global_hit GROUP BY f.global_hit, q1, median, q3
+"""
