@@ -10,6 +10,7 @@ from chartlens.operators import profile as prof
 from chartlens.operators.correlation import (correlation_matrix, correlation_pairs, correlation_summary as corr_summary,
                                              strongest_pairs)
 from chartlens.operators.ranking import top_k
+from chartlens.plans.histsql import equal_width_bins_sql
 from chartlens.plans.sqlparts import clean_text_sql, finite_sql
 from chartlens.sources.tables import chart_entries
 
@@ -217,3 +218,8 @@ CORRELATION_SUMMARY_SQL = f"""
 SELECT CAST(count(*) AS INTEGER) AS pairs, avg(r) AS mean_r, max(r) AS max_r, min(r) AS min_r
 FROM ({_pairs_sql()}) WHERE r IS NOT NULL
 """
+
+
+FEATURE_HISTOGRAMS_SQL = equal_width_bins_sql(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_usable_sql(c, k)} AS v FROM chart_entries"
+    for c, k in _schema_columns() if c in HISTOGRAM_COLUMNS), 30, "rows", key="column_name")
