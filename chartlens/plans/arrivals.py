@@ -34,3 +34,28 @@ def incremental_period_counts(spark: SparkSession, tables_dir: str, out_dir: str
     counts, ckpt = _paths(spark, out_dir, "period_counts")
     count_incrementally(spark, tables_dir, counts, ckpt, DELIVERIES)
     return spark.read.parquet(counts).select("grain", "period", "rows")
+
+
+def _canonical_sql() -> str:
+    from chartlens.plans.sqlparts import clean_text_sql, finite_sql
+    cols = []
+    for f in CHART_SCHEMA.fields:
+        kind = f.dataType.typeName()
+        if kind == "double":
+            cols.append(f"{finite_sql(f.name)} AS {f.name}")
+        elif kind == "string":
+            cols.append(f"{clean_text_sql(f.name)} AS {f.name}")
+        else:
+            cols.append(f.name)
+    return "SELECT " + ", ".join(cols) + " FROM chart_entries"
+
+
+INCREMENTAL_CHART_LOAD_SQL = _canonical_sql()
+
+INCREMENTAL_PERIOD_COUNTS_SQL = """
+SELECT 'day' AS grain, strftime(snapshot_date, '%Y-%m-%d') AS period, count(*) AS rows FROM chart_entries GROUP BY 2
+UNION ALL SELECT 'week', CAST(weekofyear(snapshot_date) AS VARCHAR), count(*) FROM chart_entries GROUP BY 2
+UNION ALL SELECT 'month', CAST(month(snapshot_date) AS VARCHAR), count(*) FROM chart_entries GROUP BY 2
+UNION ALL SELECT 'year', strftime(snapshot_date, '%Y'), count(*) FROM chart_entries GROUP BY 2
+UNION ALL SELECT 'year_month', strftime(snapshot_date, '%Y-%m'), count(*) FROM chart_entries GROUP BY 2
+"""

@@ -226,3 +226,24 @@ def filtered_preview(spark: SparkSession, tables_dir: str, n: int = 1000) -> Dat
     """First ``n`` matching chart rows per dashboard request, with its full match count."""
     parsed = flt.parse_requests(filter_requests(spark, tables_dir))
     return flt.filtered_preview(chart_entries(spark, tables_dir), parsed, n)
+
+
+def _network_sql() -> str:
+    parts = []
+    for i, a in enumerate(AUDIO7):
+        for j, b in enumerate(AUDIO7):
+            if i < j:
+                x, y = finite_sql(a), finite_sql(b)
+                parts.append(f"SELECT '{a}' AS feature1, '{b}' AS feature2, "
+                             f"CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+                             f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END AS r "
+                             f"FROM chart_entries")
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, feature1, feature2) AS INTEGER) AS rank, feature1, feature2,
+       {round_sql('r', 3)} AS correlation, CASE WHEN abs(r) >= 0.6 THEN 'strong' ELSE 'moderate' END AS strength
+FROM ({" UNION ALL ".join(parts)}) WHERE r IS NOT NULL AND abs(r) >= 0.3
+ORDER BY abs(r) DESC, feature1, feature2 LIMIT 15
+"""
+
+
+AUDIO_CORRELATION_NETWORK_SQL = _network_sql()
