@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 
 #: Training partitions: a fixed count gives the forest a reproducible row order.
 TRAIN_PARTITIONS = 8
+#: Split-statistics memory per tree-growing pass and node-id caching. More memory lets one pass
+#: over the data split more nodes at once; cached node ids spare re-walking every tree per pass.
+#: Neither changes the fitted trees, only how many passes it takes to grow them.
+FOREST_PASS_MEMORY_MB = 1024
+FOREST_TUNING = dict(maxMemoryInMB=FOREST_PASS_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10)
 
 
 def stable_order(df: DataFrame, key: str, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
@@ -127,7 +132,7 @@ def forest_regressor_fit(train: DataFrame, features: Sequence[str], label: str,
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"),
               RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                     numTrees=trees, maxDepth=depth, subsamplingRate=subsample, seed=seed,
-                                    featureSubsetStrategy="all", maxBins=bins)]
+                                    featureSubsetStrategy="all", maxBins=bins, **FOREST_TUNING)]
     return Pipeline(stages=stages).fit(train)
 
 
@@ -146,7 +151,7 @@ def forest_classifier_pipeline(transform_sql: str, features: Sequence[str], labe
         VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
         RandomForestClassifier(featuresCol="features", labelCol=label, predictionCol="prediction",
                                probabilityCol="probability", rawPredictionCol="raw", numTrees=trees,
-                               maxDepth=depth, seed=seed, maxBins=bins)])
+                               maxDepth=depth, seed=seed, maxBins=bins, **FOREST_TUNING)])
 
 
 def class1_probability(col: str = "probability"):
