@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlens.functions.columns import finite
+from chartlens.operators.quantiles import exact_quantiles
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -72,23 +73,24 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per column.
 
-    ``percentile`` keeps a value->count map per column, so its memory follows the number of
-    distinct values, not rows.
+    Moments are one map-side combined aggregate; quartiles come from the distributed
+    value-count quantiles, so memory follows neither rows nor distinct values.
     """
+    cols = list(cols)
+    values = df.select(*[usable(df, c).cast("double").alias(c) for c in cols])
     exprs = []
     for c in cols:
-        u = usable(df, c).cast("double")
+        u = F.col(c)
         exprs += [F.count(u).alias(f"count_{c}"), F.avg(u).alias(f"mean_{c}"),
-                  F.stddev_samp(u).alias(f"std_{c}"), F.min(u).alias(f"min_{c}"),
-                  F.percentile(u, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{c}"),
-                  F.max(u).alias(f"max_{c}")]
-    wide = df.agg(*exprs)
+                  F.stddev_samp(u).alias(f"std_{c}"), F.min(u).alias(f"min_{c}"), F.max(u).alias(f"max_{c}")]
+    wide = values.agg(*exprs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"count_{c}").alias("count"),
                      F.col(f"mean_{c}").alias("mean"), F.col(f"std_{c}").alias("std"),
-                     F.col(f"min_{c}").alias("min"), F.col(f"q_{c}")[0].alias("p25"),
-                     F.col(f"q_{c}")[1].alias("p50"), F.col(f"q_{c}")[2].alias("p75"),
-                     F.col(f"max_{c}").alias("max")) for c in cols]
-    return wide.select(F.inline(F.array(*rows)))
+                     F.col(f"min_{c}").alias("min"), F.col(f"max_{c}").alias("max")) for c in cols]
+    moments = wide.select(F.inline(F.array(*rows)))
+    quartiles = exact_quantiles(values, cols, [0.25, 0.5, 0.75], names=["p25", "p50", "p75"]).drop("n")
+    return (moments.join(quartiles, "column_name", "left")
+                   .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def feature_stats(df: DataFrame, cols: Sequence[str], digits: int = 3) -> DataFrame:

@@ -33,18 +33,28 @@ def track_rollup(df: DataFrame, key: str = "track_id") -> DataFrame:
         F.count_if(wm > 0).alias("positive_weeks"), F.count_if(wm < 0).alias("negative_weeks"))
 
 
-def track_features(tracks: DataFrame) -> DataFrame:
-    """Artist count, release year, cyclical release month and day, and the flag as 0/1."""
+def track_feature_columns() -> list:
+    """Artist count, release year, cyclical release month and day, and the flag as 0/1,
+    as expressions over a roll-up row."""
     rd = release_date("album_release_date")
     two_pi = 2.0 * 3.141592653589793
     m = F.month(rd).cast("double")
     d = F.dayofmonth(rd).cast("double")
-    return tracks.select(
-        "track_id",
+    return [
         num_artists("artists").alias("num_artists"),
         F.year(rd).cast("int").alias("release_year"),
         F.sin(F.lit(two_pi) * m / 12.0).alias("month_sin"),
         F.cos(F.lit(two_pi) * m / 12.0).alias("month_cos"),
         F.sin(F.lit(two_pi) * d / 31.0).alias("day_sin"),
         F.cos(F.lit(two_pi) * d / 31.0).alias("day_cos"),
-        F.when(F.col("is_explicit"), 1).otherwise(0).cast("int").alias("explicit"))
+        F.when(F.col("is_explicit"), 1).otherwise(0).cast("int").alias("explicit")]
+
+
+def track_features(tracks: DataFrame) -> DataFrame:
+    """Artist count, release year, cyclical release month and day, and the flag as 0/1."""
+    return tracks.select("track_id", *track_feature_columns())
+
+
+def with_track_features(tracks: DataFrame) -> DataFrame:
+    """The roll-up rows with the derived features beside them (one projection, no join)."""
+    return tracks.select("*", *track_feature_columns())

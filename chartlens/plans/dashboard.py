@@ -15,6 +15,7 @@ from chartlens.operators.correlation import correlation_network
 from chartlens.operators.lookup import with_country_name
 from chartlens.operators.ordered import forward_fill, stride_sample as stride
 from chartlens.operators.profile import feature_stats
+from chartlens.operators.quantiles import exact_median
 from chartlens.operators.ranking import distinct_by, top_k
 from chartlens.plans.sqlparts import finite_sql, rel_sql, round_sql
 from chartlens.sources.tables import chart_entries, country_names, filter_requests
@@ -153,8 +154,9 @@ def flag_comparison(chart: DataFrame, flag: str = "is_explicit", measure: str =
     """Explicit against clean rows on a measure: count, share, mean and median (1 decimal)."""
     kept = chart.where(F.col(measure).isNotNull() & F.col(flag).isNotNull())
     m = F.col(measure).cast("double")
-    g = kept.groupBy(flag).agg(F.count(F.lit(1)).alias("rows"), F.avg(m).alias("mean"),
-                               F.median(m).alias("median"))
+    vals = kept.select(flag, m.alias("_v"))
+    g = (vals.groupBy(flag).agg(F.count(F.lit(1)).alias("rows"), F.avg("_v").alias("mean"))
+             .join(exact_median(vals, "_v", [flag]), flag))
     groups = kept.sparkSession.createDataFrame([("explicit", True), ("clean", False)], f"group string, {flag} boolean")
     total = kept.agg(F.count(F.lit(1))).scalar()
     return (groups.join(g, flag, "left")

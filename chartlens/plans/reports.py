@@ -16,6 +16,7 @@ from chartlens.functions.columns import finite, release_date, round_half_even
 from chartlens.operators import filters as flt
 from chartlens.operators.correlation import pair_moments
 from chartlens.operators.lookup import with_country_name
+from chartlens.operators.quantiles import exact_median
 from chartlens.plans import artists, calendar, dashboard, flag_tests, ingest, markets, profile, selection
 from chartlens.session import scratch_path
 from chartlens.sources.tables import chart_entries, country_names, filter_requests
@@ -105,8 +106,8 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     pop = matched.where(F.col("popularity").isNotNull() & F.col("is_explicit").isNotNull())
     flag = (pop.groupBy("request_id", "is_explicit")
-               .agg(F.count(F.lit(1)).alias("rows"), F.avg("popularity").alias("mean"),
-                    F.median("popularity").alias("median"))
+               .agg(F.count(F.lit(1)).alias("rows"), F.avg("popularity").alias("mean"))
+               .join(exact_median(pop, "popularity", ["request_id", "is_explicit"]), ["request_id", "is_explicit"])
                .withColumn("share", 100.0 * F.col("rows") / F.sum("rows").over(Window.partitionBy("request_id"))))
     flag = flag.select("request_id", F.when(F.col("is_explicit"), "explicit").otherwise("clean").alias("group"),
                        "rows", round_half_even(F.col("share"), 1).alias("share"),

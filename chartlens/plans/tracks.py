@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from chartlens.operators import models as ml
 from chartlens.operators.groups import box_stats
 from chartlens.operators.profile import binned_counts
+from chartlens.operators.quantiles import exact_quantiles
 from chartlens.operators.sampling import split_stratified
 from chartlens.operators.tracks import track_features as derive_features, track_rollup as rollup
+from chartlens.operators.tracks import with_track_features
 from chartlens.plans.sqlparts import rel_sql
 from chartlens.session import materialize, scratch_path
 from chartlens.sources.tables import chart_entries
@@ -118,12 +120,13 @@ def hit_group_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
                   .unpivot(["global_hit"], measures, "measure", "_v")
                   .where(F.col("_v").isNotNull() & F.col("global_hit").isNotNull()))
     keys = ["measure", "global_hit"]
-    st = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("double").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-        F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+    quartiles = exact_quantiles(vals, ["_v"], [0.25, 0.75], keys, ["_q1", "_q3"]).drop("column_name", "n")
+    st = (vals.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_n"), F.min("_v").alias("_lo"),
+                                  F.max("_v").alias("_hi"))
+              .join(quartiles, keys))
     rng = F.col("_hi") - F.col("_lo")
     sturges = rng / (F.ceil(F.log2(F.col("_n"))) + 1.0)
-    iqr = F.col("_q")[1] - F.col("_q")[0]
+    iqr = F.col("_q3") - F.col("_q1")
     fd = 2.0 * iqr * F.pow(F.col("_n"), -1.0 / 3.0)
     width = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
     nb = F.when(width > 0, F.greatest(F.lit(1), F.ceil(rng / width))).otherwise(F.lit(1)).cast("int")
@@ -148,11 +151,12 @@ def track_split_stratified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_table(chart: DataFrame) -> DataFrame:
-    """Tracks with roll-up, derived features and split flag (one shuffle on track_id)."""
-    tracks = rollup(chart)
-    feats = derive_features(tracks)
-    joined = tracks.join(feats, "track_id")
-    return _split_tracks(joined)
+    """Tracks with roll-up, derived features and split flag.
+
+    The roll-up (one shuffle on track_id) is written to the checkpoint folder once: the
+    stratified split reads it for class sizes, per-bucket counts and positions.
+    """
+    return _split_tracks(materialize(with_track_features(rollup(chart))))
 
 
 def transform_statement(train: DataFrame) -> str:

@@ -14,6 +14,7 @@ from chartlens.operators import groups
 from chartlens.operators.correlation import correlation_matrix, correlation_pairs
 from chartlens.operators.ordered import forward_fill, stride_sample, with_positions, with_range_bucket
 from chartlens.operators.profile import equal_width_histogram
+from chartlens.operators.quantiles import exact_quantiles
 from chartlens.operators.sampling import sample_n, split_exact, split_stratified
 
 
@@ -109,6 +110,32 @@ def test_box_stats_whiskers_and_outliers(spark):
     assert got["h"].outliers == 0 and got["h"].median == 5.0
 
 
+def test_exact_quantiles_match_numpy_per_group_and_column(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for g, n in (("many", 500), ("ties", 40), ("one", 1), ("two", 2)):
+        for i in range(n):
+            a = float(rng.integers(0, 5)) if g == "ties" else float(rng.normal(size=1)[0])
+            b = None if i % 3 == 0 else float(rng.integers(-10**9, 10**9))
+            rows.append((g, a, b))
+    rows.append(("nulls", None, None))
+    df = spark.createDataFrame(rows, "g string, a double, b double").repartition(7)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {(r.g, r.column_name): r for r in exact_quantiles(df, ["a", "b"], probs, ["g"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "a", "b"])
+    expected = 0
+    for (g, c), vals in ((k, v.dropna()) for k, v in pdf.melt("g", var_name="c").groupby(["g", "c"])["value"]):
+        if vals.empty:
+            assert (g, c) not in got
+            continue
+        expected += 1
+        r = got[(g, c)]
+        assert r.n == len(vals)
+        for i, p in enumerate(probs):
+            assert r[f"q{i}"] == pytest.approx(np.percentile(vals.to_numpy(), 100 * p), rel=1e-12, abs=1e-9)
+    assert len(got) == expected
+
+
 def _ffill_frame(spark):
     # a leading NULL, a NULL run long enough to cover whole buckets, and a value at the very end
     vals = [None, None, 3, None, None, None, None, None, None, None, 11, None, 13, None, None, 16]
