@@ -22,19 +22,24 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
-                    names: Sequence[str] | None = None, column_col: str = "column_name") -> DataFrame:
+                    names: Sequence[str] | None = None, column_col: str = "column_name",
+                    weight: str | None = None) -> DataFrame:
     """Exact quantiles of each column, per group of ``by``.
 
     Returns one row per (group, column) that has at least one non-NULL value, with the columns
     ``by...``, ``column_col``, ``n`` (non-NULL values) and one double column per probability,
     named by ``names`` (default ``q0``, ``q1``, ...). Values are compared as doubles.
+    ``weight`` names a non-negative integer column giving how many rows each input row stands
+    for (input that is already counted per value, such as a cube of counts).
     """
     by, cols = list(by), list(cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     keys = by + [column_col]
     pairs = F.array(*[F.struct(F.lit(c).alias(column_col), F.col(c).cast("double").alias("_v")) for c in cols])
-    long = df.select(*by, F.inline(pairs)).where(F.col("_v").isNotNull())
-    counts = long.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    long = df.select(*by, w.alias("_w"), F.inline(pairs)).where(F.col("_v").isNotNull())
+    counts = (long.groupBy(*keys, "_v").agg(F.sum("_w").alias("_c"))
+                  .where(F.col("_c") > 0))
     upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = (counts.withColumn("_end", F.sum("_c").over(upto))
                     .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
@@ -58,6 +63,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)]))
 
 
-def exact_median(df: DataFrame, measure: str, by: Sequence[str], name: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, measure: str, by: Sequence[str], name: str = "median",
+                 weight: str | None = None) -> DataFrame:
     """Exact median of one measure per group of ``by``: columns ``by...`` and ``name``."""
-    return exact_quantiles(df, [measure], [0.5], by, [name]).select(*by, name)
+    return exact_quantiles(df, [measure], [0.5], by, [name], weight=weight).select(*by, name)

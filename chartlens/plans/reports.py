@@ -73,31 +73,45 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dashboard request, over its matching rows: market activity, recent release months,
     audio feature statistics, the explicit comparison and the correlation network.
 
-    All requests are answered together from one persisted (request, matching row) table; every
-    section is a grouped aggregate keyed by request, so no request is processed on its own.
+    Filters only test market, popularity and release date, so the chart is first reduced to
+    cells of those values (plus the explicit flag) holding additive aggregates; requests are
+    matched against cells and every section sums the matched cells per request. The work per
+    request follows the number of cells, which the value domains bound, not the row count;
+    distinct tracks per market come from distinct (cell, track) rows the same way.
     """
     parsed = flt.parse_requests(filter_requests(spark, tables_dir))
-    cols = ["row_id", "track_id", "country", "popularity", "is_explicit", "album_release_date",
-            *dashboard.AUDIO7]
-    matched = flt.matching_rows(chart_entries(spark, tables_dir), parsed, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    chart = chart_entries(spark, tables_dir)
+    feats = dashboard.AUDIO7
+    cells, pair_cells, shifts = flt.report_cells(chart, feats)
+    matched = flt.matched_cells(cells, parsed).persist(StorageLevel.MEMORY_AND_DISK)
 
-    activity = (matched.where(F.col("country").isNotNull()).groupBy("request_id", "country")
-                       .agg(F.count_distinct("track_id").alias("tracks")))
+    activity = (flt.matched_cells(flt.track_cells(chart), parsed)
+                   .groupBy("request_id", "country").agg(F.count_distinct("track_id").alias("tracks")))
     activity = with_country_name(_top_per_request(activity, [F.desc("tracks"), F.asc("country")], 10),
                                  country_names(spark, tables_dir))
 
-    months = (matched.select("request_id", F.date_format(release_date(), "yyyy-MM").alias("month"))
+    months = (matched.select("request_id", F.date_format("rel", "yyyy-MM").alias("month"), "n")
                      .where(F.col("month").isNotNull()).groupBy("request_id", "month")
-                     .agg(F.count(F.lit(1)).alias("rows")))
+                     .agg(F.sum("n").alias("rows")))
     months = _top_per_request(months, [F.desc("month")], 24)
 
-    stats = matched.groupBy("request_id").agg(*[
-        e for c in dashboard.AUDIO7 for e in (
-            round_half_even(F.avg(finite(F.col(c))), 3).alias(f"{c}:mean"),
-            round_half_even(F.coalesce(F.stddev_samp(finite(F.col(c))), F.lit(0.0)), 3).alias(f"{c}:std"),
-            round_half_even(F.min(finite(F.col(c))), 3).alias(f"{c}:min"),
-            round_half_even(F.max(finite(F.col(c))), 3).alias(f"{c}:max"))])
-    stat_cols = [f"{c}:{m}" for c in dashboard.AUDIO7 for m in ("mean", "std", "min", "max")]
+    sums = matched.groupBy("request_id").agg(*[
+        e for c in feats for e in (
+            F.sum(f"{c}__n").alias(f"{c}__n"), F.sum(f"{c}__s1").alias(f"{c}__s1"),
+            F.sum(f"{c}__s2").alias(f"{c}__s2"), F.min(f"{c}__min").alias(f"{c}__min"),
+            F.max(f"{c}__max").alias(f"{c}__max"))])
+    stat_exprs = []
+    for c in feats:
+        n, s1, s2 = F.col(f"{c}__n"), F.col(f"{c}__s1"), F.col(f"{c}__s2")
+        var = (s2 - s1 * s1 / n) / (n - 1)
+        stat_exprs += [
+            round_half_even(F.when(n > 0, F.lit(shifts[c]) + s1 / n), 3).alias(f"{c}:mean"),
+            round_half_even(F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(0.0)), 3)
+            .alias(f"{c}:std"),
+            round_half_even(F.col(f"{c}__min"), 3).alias(f"{c}:min"),
+            round_half_even(F.col(f"{c}__max"), 3).alias(f"{c}:max")]
+    stats = sums.select("request_id", *stat_exprs)
+    stat_cols = [f"{c}:{m}" for c in feats for m in ("mean", "std", "min", "max")]
     stats_long = (stats.unpivot(["request_id"], stat_cols, "key", "value")
                        .where(F.col("value").isNotNull())
                        .select("request_id", F.lit("feature_stats").alias("section"),
@@ -106,17 +120,18 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     pop = matched.where(F.col("popularity").isNotNull() & F.col("is_explicit").isNotNull())
     flag = (pop.groupBy("request_id", "is_explicit")
-               .agg(F.count(F.lit(1)).alias("rows"), F.avg("popularity").alias("mean"))
-               .join(exact_median(pop, "popularity", ["request_id", "is_explicit"]), ["request_id", "is_explicit"])
+               .agg(F.sum("n").alias("rows"), (F.sum(F.col("n") * F.col("popularity")) / F.sum("n")).alias("mean"))
+               .join(exact_median(pop, "popularity", ["request_id", "is_explicit"], weight="n"),
+                     ["request_id", "is_explicit"])
                .withColumn("share", 100.0 * F.col("rows") / F.sum("rows").over(Window.partitionBy("request_id"))))
     flag = flag.select("request_id", F.when(F.col("is_explicit"), "explicit").otherwise("clean").alias("group"),
                        "rows", round_half_even(F.col("share"), 1).alias("share"),
                        round_half_even(F.col("mean"), 1).alias("mean"),
                        round_half_even(F.col("median"), 1).alias("median"))
 
-    feats = dashboard.AUDIO7
     names = F.array(*[F.lit(c) for c in feats])
-    mom = pair_moments(matched, feats, by=["request_id"]).where(F.col("i") < F.col("j"))
+    mom = (flt.matched_cells(pair_cells, parsed).groupBy("request_id", "i", "j")
+              .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
     n = F.col("n")
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n

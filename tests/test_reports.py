@@ -1,6 +1,8 @@
 """Report jobs: skip-when-unchanged batch runs and per-request report sections."""
 
+import numpy as np
 import pandas as pd
+import pytest
 
 from chartlens.operators import filters as flt
 from chartlens.plans import calendar, markets, reports
@@ -48,3 +50,32 @@ def test_overview_report_sections(spark, odd):
     sections = set(r.section for r in reports.overview_report(spark, odd).select("section").distinct().collect())
     assert sections == {"strongest_correlations", "top_countries", "seasonal_extremes", "top_artists",
                         "feature_stats", "explicit_comparison"}
+
+
+def test_filtered_report_cell_sections_match_brute_force_over_rows(spark, odd):
+    report = reports.filtered_report(spark, odd).toPandas()
+    feats = ["danceability", "energy", "valence", "acousticness", "speechiness", "liveness", "instrumentalness"]
+    rows = flt.matching_rows(chart_entries(spark, odd), flt.parse_requests(filter_requests(spark, odd)),
+                             ["row_id", "popularity", "is_explicit", "album_release_date", *feats]).toPandas()
+    assert len(rows) > 0
+    for rid, sub in rows.groupby("request_id"):
+        mine = report[report.request_id == rid].set_index(["section", "label", "metric"])["value"]
+        for c in feats:
+            vals = pd.to_numeric(sub[c], errors="coerce").astype(float)
+            vals = vals[np.isfinite(vals)]
+            if len(vals):
+                assert mine[("feature_stats", c, "mean")] == pytest.approx(round(vals.mean(), 3), abs=1e-9)
+                assert mine[("feature_stats", c, "min")] == pytest.approx(round(vals.min(), 3), abs=1e-9)
+                std = round(vals.std(ddof=1), 3) if len(vals) > 1 else 0.0
+                assert mine[("feature_stats", c, "std")] == pytest.approx(std, abs=1e-9)
+        pop = sub[sub.popularity.notna() & sub.is_explicit.notna()]
+        for flag, label in ((True, "explicit"), (False, "clean")):
+            part = pop[pop.is_explicit == flag].popularity.astype(float)
+            if len(part):
+                assert mine[("explicit_comparison", label, "rows")] == len(part)
+                assert mine[("explicit_comparison", label, "median")] == pytest.approx(round(part.median(), 1))
+                assert mine[("explicit_comparison", label, "mean")] == pytest.approx(round(part.mean(), 1))
+        months = pd.to_datetime(sub.album_release_date, format="%Y-%m-%d", errors="coerce").dropna()
+        counts = months.dt.strftime("%Y-%m").value_counts().sort_index(ascending=False).head(24)
+        for month, n in counts.items():
+            assert mine[("recent_release_months", month, "rows")] == n
