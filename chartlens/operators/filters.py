@@ -133,7 +133,7 @@ def filtered_kpis(chart: DataFrame, parsed: DataFrame) -> DataFrame:
                   .where(request_matches(F.col("popularity"), F.col("rel"), F.col("country"), True)))
     agg = matched.groupBy("request_id").agg(
         F.sum("n").alias("matched_rows"), F.count_distinct("country").alias("countries"),
-        (F.sum("e_sum") / F.sum("e_n")).alias("_e"), (F.sum("d_sum") / F.sum("d_n")).alias("_d"))
+        F.try_divide(F.sum("e_sum"), F.sum("e_n")).alias("_e"), F.try_divide(F.sum("d_sum"), F.sum("d_n")).alias("_d"))
     return (parsed.select("request_id").join(agg, "request_id", "left")
                   .select("request_id",
                           F.coalesce("matched_rows", F.lit(0)).cast("bigint").alias("matched_rows"),

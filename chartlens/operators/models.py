@@ -115,7 +115,7 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFr
                      F.sum(F.abs(y - p)).alias("sae"), F.var_pop(y).alias("vy"))
     return agg.select((F.col("sse") / F.col("n")).alias("mse"), F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
                       (F.col("sae") / F.col("n")).alias("mae"),
-                      (1.0 - F.col("sse") / (F.col("vy") * F.col("n"))).alias("r2"))
+                      (1.0 - F.try_divide(F.col("sse"), F.col("vy") * F.col("n"))).alias("r2"))
 
 
 def linear_fit(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel:

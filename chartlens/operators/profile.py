@@ -144,7 +144,8 @@ def binned_counts(vals: DataFrame, bounds: DataFrame, keys: Sequence[str], count
     # one bounds row per group; adaptive execution broadcasts it once its real size is known
     joined = vals.join(bw, keys, "inner")
     last = F.col("_nb") - 1
-    guess = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int")
+    # a one-value group has width 0: every value goes to its single bin
+    guess = F.floor(F.try_divide(F.col("_v") - F.col("_lo"), F.col("_w"))).cast("int")
     g = F.least(F.greatest(F.coalesce(guess, F.lit(0)), F.lit(0)), last)
 
     def lower_of(b):

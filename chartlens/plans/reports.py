@@ -103,9 +103,9 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     stat_exprs = []
     for c in feats:
         n, s1, s2 = F.col(f"{c}__n"), F.col(f"{c}__s1"), F.col(f"{c}__s2")
-        var = (s2 - s1 * s1 / n) / (n - 1)
+        var = F.try_divide(s2 - F.try_divide(s1 * s1, n), n - 1)
         stat_exprs += [
-            round_half_even(F.when(n > 0, F.lit(shifts[c]) + s1 / n), 3).alias(f"{c}:mean"),
+            round_half_even(F.lit(shifts[c]) + F.try_divide(s1, n), 3).alias(f"{c}:mean"),
             round_half_even(F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(0.0)), 3)
             .alias(f"{c}:std"),
             round_half_even(F.col(f"{c}__min"), 3).alias(f"{c}:min"),

@@ -134,6 +134,38 @@ def hit_group_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return binned_counts(vals, bounds, keys, "tracks").select("measure", "global_hit", "bin", "lower", "upper", "tracks")
 
 
+HIT_GROUP_HISTOGRAMS_SQL = """
+WITH t AS (SELECT track_id, avg(CASE WHEN isfinite(popularity) THEN popularity END) AS popularity,
+             avg(daily_rank) AS avg_rank, min(daily_rank) AS best_rank, bool_or(country IS NULL) AS global_hit
+           FROM chart_entries GROUP BY track_id),
+x AS (SELECT 'popularity' AS measure, global_hit, CAST(popularity AS DOUBLE) AS v FROM t
+      UNION ALL SELECT 'avg_rank', global_hit, CAST(avg_rank AS DOUBLE) FROM t
+      UNION ALL SELECT 'best_rank', global_hit, CAST(best_rank AS DOUBLE) FROM t),
+y AS (SELECT * FROM x WHERE v IS NOT NULL AND global_hit IS NOT NULL),
+s AS (SELECT measure, global_hit, count(*)::DOUBLE AS n, min(v) AS lo, max(v) AS hi,
+             quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM y GROUP BY measure, global_hit),
+w AS (SELECT *, CASE WHEN q3 - q1 > 0 THEN least((hi - lo) / (ceil(log2(n)) + 1.0), 2.0 * (q3 - q1) * pow(n, -1.0 / 3.0))
+                     ELSE (hi - lo) / (ceil(log2(n)) + 1.0) END AS width FROM s),
+b AS (SELECT measure, global_hit, lo, hi,
+             CAST(CASE WHEN width > 0 THEN greatest(1, ceil((hi - lo) / width)) ELSE 1 END AS INTEGER) AS nb FROM w),
+bw AS (SELECT *, (hi - lo) / nb AS bwid FROM b),
+g AS (SELECT y.measure, y.global_hit, y.v, bw.lo, bw.bwid, bw.nb,
+             CASE WHEN bwid > 0 THEN least(greatest(CAST(floor((y.v - bw.lo) / bw.bwid) AS INTEGER), 0), bw.nb - 1)
+                  ELSE 0 END AS g0
+      FROM y JOIN bw ON y.measure = bw.measure AND y.global_hit = bw.global_hit),
+g1 AS (SELECT *, CASE WHEN g0 > 0 AND v < lo + CAST(g0 AS DOUBLE) * bwid THEN g0 - 1 ELSE g0 END AS g1 FROM g),
+g2 AS (SELECT *, CASE WHEN g1 < nb - 1 AND v >= lo + CAST(g1 + 1 AS DOUBLE) * bwid THEN g1 + 1 ELSE g1 END AS bin
+       FROM g1),
+counts AS (SELECT measure, global_hit, bin, count(*) AS tracks FROM g2 GROUP BY measure, global_hit, bin),
+spine AS (SELECT bw.*, CAST(r.bin AS INTEGER) AS bin FROM bw, LATERAL range(0, bw.nb) r(bin))
+SELECT spine.measure, spine.global_hit, spine.bin, spine.lo + spine.bin * spine.bwid AS lower,
+       CASE WHEN spine.bin = spine.nb - 1 THEN spine.hi ELSE spine.lo + (spine.bin + 1) * spine.bwid END AS upper,
+       coalesce(counts.tracks, 0)::BIGINT AS tracks
+FROM spine LEFT JOIN counts ON counts.measure = spine.measure AND counts.global_hit = spine.global_hit
+     AND counts.bin = spine.bin
+"""
+
+
 def hit_popularity_box(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot figures of mean track popularity for global hits and other tracks."""
     tracks = rollup(chart_entries(spark, tables_dir))

@@ -13,7 +13,7 @@ from chartlens.functions.stats import normal_two_sided, student_t_two_sided
 from chartlens.operators import groups
 from chartlens.operators.correlation import correlation_matrix, correlation_pairs
 from chartlens.operators.ordered import forward_fill, stride_sample, with_positions, with_range_bucket
-from chartlens.operators.profile import equal_width_histogram
+from chartlens.operators.profile import binned_counts, equal_width_histogram
 from chartlens.operators.quantiles import exact_quantiles
 from chartlens.operators.sampling import sample_n, split_exact, split_stratified
 
@@ -136,6 +136,18 @@ def test_exact_quantiles_match_numpy_per_group_and_column(spark):
     assert len(got) == expected
 
 
+def test_degenerate_groups_give_nulls_not_errors(spark):
+    vals = spark.createDataFrame([("a", 3.0), ("a", 3.0), ("b", 1.0), ("b", 2.0)], "k string, _v double")
+    bounds = spark.createDataFrame([("a", 3.0, 3.0, 1), ("b", 1.0, 2.0, 2)], "k string, _lo double, _hi double, _nb int")
+    got = {(r.k, r.bin): r.n for r in binned_counts(vals, bounds, ["k"], "n").collect()}
+    assert got == {("a", 0): 2, ("b", 0): 1, ("b", 1): 1}
+    flat = spark.createDataFrame([(False, 5.0), (False, 5.0), (True, 5.0), (True, 5.0)], "f boolean, m double")
+    t = groups.t_test(flat, "f", "m").collect()
+    assert len(t) == 1 and t[0].t is None and t[0].cohens_d is None
+    u = groups.mann_whitney(flat, "f", "m").collect()
+    assert len(u) == 1 and u[0].n1 == 2 and u[0].n2 == 2
+
+
 def _ffill_frame(spark):
     # a leading NULL, a NULL run long enough to cover whole buckets, and a value at the very end
     vals = [None, None, 3, None, None, None, None, None, None, None, 11, None, 13, None, None, 16]
