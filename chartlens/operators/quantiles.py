@@ -40,27 +40,29 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     long = df.select(*by, w.alias("_w"), F.inline(pairs)).where(F.col("_v").isNotNull())
     counts = (long.groupBy(*keys, "_v").agg(F.sum("_w").alias("_c"))
                   .where(F.col("_c") > 0))
-    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # both frames share one partitioning and order, so one sort serves them
+    ordered = Window.partitionBy(*keys).orderBy("_v")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranged = (counts.withColumn("_end", F.sum("_c").over(upto))
-                    .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+                    .withColumn("_n", F.sum("_c").over(whole))
                     .withColumn("_start", F.col("_end") - F.col("_c")))
-    wanted = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)])
-    pos = (F.col("_n") - 1) * F.col("_p")
-    at = (ranged.select(*keys, "_v", "_start", "_end", "_n", F.inline(wanted))
-                .withColumn("_pos", pos)
-                .withColumn("_k0", F.floor("_pos"))
-                .withColumn("_k1", F.ceil("_pos")))
-    in0 = (F.col("_k0") >= F.col("_start")) & (F.col("_k0") < F.col("_end"))
-    in1 = (F.col("_k1") >= F.col("_start")) & (F.col("_k1") < F.col("_end"))
-    picked = (at.where(in0 | in1).groupBy(*keys, "_i")
-                .agg(F.max("_n").alias("_n"), F.max("_pos").alias("_pos"),
-                     F.max("_k0").alias("_k0"), F.max("_k1").alias("_k1"),
-                     F.max(F.when(in0, F.col("_v"))).alias("_v0"), F.max(F.when(in1, F.col("_v"))).alias("_v1")))
-    q = F.when(F.col("_k0") == F.col("_k1"), F.col("_v0")).otherwise(
-        (F.col("_k1") - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - F.col("_k0")) * F.col("_v1"))
-    return (picked.withColumn("_q", q).groupBy(*keys)
-                  .agg(F.max("_n").alias("n"),
-                       *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)]))
+    # the window leaves rows partitioned by the keys, so this aggregate needs no further shuffle
+    n = F.col("_n")
+    picks = [F.max("_n").alias("n")]
+    for i, p in enumerate(probs):
+        pos = (n - 1) * F.lit(float(p))
+        for side, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            inside = (k >= F.col("_start")) & (k < F.col("_end"))
+            picks.append(F.max(F.when(inside, F.col("_v"))).alias(f"_{side}{i}"))
+    picked = ranged.groupBy(*keys).agg(*picks)
+    out = []
+    for i, (p, nm) in enumerate(zip(probs, names)):
+        pos = (F.col("n") - 1) * F.lit(float(p))
+        k0, k1 = F.floor(pos), F.ceil(pos)
+        v0, v1 = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append(F.when(k0 == k1, v0).otherwise((k1 - pos) * v0 + (pos - k0) * v1).alias(nm))
+    return picked.select(*keys, "n", *out)
 
 
 def exact_median(df: DataFrame, measure: str, by: Sequence[str], name: str = "median",
