@@ -15,7 +15,7 @@ from chartlens.operators.correlation import correlation_matrix, correlation_pair
 from chartlens.operators.ordered import forward_fill, stride_sample, with_positions, with_range_bucket
 from chartlens.operators.profile import binned_counts, equal_width_histogram
 from chartlens.operators.quantiles import exact_quantiles
-from chartlens.operators.sampling import sample_n, split_exact, split_stratified
+from chartlens.operators.sampling import hash_positions, sample_n, split_exact, split_stratified
 
 
 def test_text_cleaning_trims_unicode_space_and_reads_nan_as_missing(spark):
@@ -148,6 +148,13 @@ def test_degenerate_groups_give_nulls_not_errors(spark):
     assert len(u) == 1 and u[0].n1 == 2 and u[0].n2 == 2
 
 
+def test_hash_positions_do_not_depend_on_bucket_count(spark):
+    df = spark.range(0, 5000).withColumnRenamed("id", "row_id").repartition(6)
+    few = {r.row_id: r._pos for r in hash_positions(df, 3, "row_id", rows=10).collect()}
+    many = {r.row_id: r._pos for r in hash_positions(df, 3, "row_id", rows=10**14).collect()}
+    assert few == many and sorted(few.values()) == list(range(5000))
+
+
 def _ffill_frame(spark):
     # a leading NULL, a NULL run long enough to cover whole buckets, and a value at the very end
     vals = [None, None, 3, None, None, None, None, None, None, None, 11, None, 13, None, None, 16]
