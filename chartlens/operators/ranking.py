@@ -26,13 +26,15 @@ def distinct_by(df: DataFrame, key: str, value, count_col: str) -> DataFrame:
               .groupBy(key).agg(F.count_distinct(v).alias(count_col)))
 
 
-def top_k(df: DataFrame, metric: str, key: str, k: int | None, rank_col: str = "rank",
+def top_k(df: DataFrame, metric: str, key: str, k: int, rank_col: str = "rank",
           key_order: Column | None = None) -> DataFrame:
-    """Keep the k rows with the largest ``metric`` (ties: ``key`` ascending) and number them."""
+    """Keep the k rows with the largest ``metric`` (ties: ``key`` ascending) and number them.
+
+    ``orderBy(...).limit(k)`` runs as a per-partition top-k and a k-row merge, so the numbering
+    window only ever sees k rows.
+    """
     order = [F.desc(metric), key_order if key_order is not None else F.asc(key)]
-    kept = df.orderBy(*order)
-    if k is not None:
-        kept = kept.limit(k)
+    kept = df.orderBy(*order).limit(int(k))
     return kept.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
