@@ -66,7 +66,7 @@ def fit(docs: DataFrame, rows: int = 8_000, words: int = 60_000, grams: int = 20
                                      .groupBy("gram", "lang").agg(F.sum("n").alias("n")), grams)
     counted.unpersist()
     languages = sorted({lang for langs in tables[0].langs for lang in langs})
-    place, scores, at = {lang: i for i, lang in enumerate(languages)}, [np.zeros(len(languages))], {}
+    place, scores, at = {lang: i for i, lang in enumerate(languages)}, [np.zeros((1, len(languages)))], {}
     for size, table in tables.items():
         n = np.full((len(table), len(languages)), 0.5)
         for i, (langs, counts) in enumerate(zip(table.langs, table["counts"])):
@@ -74,7 +74,7 @@ def fit(docs: DataFrame, rows: int = 8_000, words: int = 60_000, grams: int = 20
         first = sum(map(len, scores))
         at[size] = {gram: first + i for i, gram in enumerate(table.gram)}
         scores.append(np.log(n / n.sum(axis=0)))
-    return Model(languages, at.pop(0), at, np.concatenate([x.reshape(-1, len(languages)) for x in scores]))
+    return Model(languages, at.pop(0), at, np.concatenate(scores))
 
 
 class WordScores(dict):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartlens.llm.ranks import with_rank
 from chartlens.operators.lookup import bounded_broadcast
-from chartlens.session import materialize
+from chartlens.llm.storage import stored
 
 #: No document is taken more often.
 MOST = 2
@@ -55,12 +55,12 @@ def balance(groups: DataFrame, sources: DataFrame, tolerance: float = 1e-7, roun
     supplies, which are almost linear in it. One aggregation a round serves all sources.
     """
     share = F.col("target") / (MOST * F.col("source_size"))
-    duals = materialize(sources.where("source_size > 0").select("number", "source_size", share.alias("share"), F.lit(0.0).alias("dual")))
+    duals = stored(sources.where("source_size > 0").select("number", "source_size", share.alias("share"), F.lit(0.0).alias("dual")), "duals")
     tilt = F.col("size") / F.col("mean") * F.col("dual")
     part = 1 / (1 + F.exp(-tilt))
     means = groups.groupBy("number").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
-    duals = materialize(duals.join(means, "number"))
-    odds = lambda x: F.log(x / (1 - x))
+    duals = stored(duals.join(means, "number"), "duals")
+    odds = lambda x: F.log(F.try_divide(x, 1 - x))  # null at 0 and 1, where a source stays as it is
     full = F.col("share") > 1 - 1e-9
     for _ in range(rounds):
         words = F.col("n") * F.col("size")
@@ -68,9 +68,9 @@ def balance(groups: DataFrame, sources: DataFrame, tolerance: float = 1e-7, roun
                 .agg(F.sum(words * part).alias("got"), F.sum(words * part * (1 - part) * F.col("size") / F.col("mean")).alias("slope")))
         now = F.col("got") / F.col("source_size")
         miss = odds(F.col("share")) - odds(now)
-        step = miss * now * (1 - now) * F.col("source_size") / F.col("slope")
-        stepped = materialize(duals.join(sums, "number", "left").select(
-            "number", "source_size", "share", "mean", (F.col("dual") + F.coalesce(step, F.lit(0.0))).alias("dual"), F.abs(miss).alias("miss")))
+        step = F.try_divide(miss * now * (1 - now) * F.col("source_size"), F.col("slope"))
+        stepped = stored(duals.join(sums, "number", "left").select(
+            "number", "source_size", "share", "mean", (F.col("dual") + F.coalesce(step, F.lit(0.0))).alias("dual"), F.abs(miss).alias("miss")), "duals")
         duals = stepped.drop("miss")
         if (stepped.agg(F.max("miss")).first()[0] or 0) < tolerance:
             break
@@ -105,11 +105,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     The same rows get the same copies on every run; repeated rows count apart. Documents without a word
     supply nothing and get no copy. An empty table gives an empty result.
     """
-    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
-    sources = materialize(source_targets(sized, weights, share))
-    numbered = materialize(sized.join(bounded_broadcast(sources), sized["source"].eqNullSafe(sources["source"]))
-                           .select("doc_id", "size", "number", "source_size", "target"))
-    groups = materialize(numbered.where("size > 0").groupBy("number", "size").agg(F.count(F.lit(1)).alias("n")))
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    sources = stored(source_targets(sized, weights, share), "sources")
+    numbered = stored(sized.join(bounded_broadcast(sources), sized["source"].eqNullSafe(sources["source"]))
+                           .select("doc_id", "size", "number", "source_size", "target"), "numbered")
+    groups = stored(numbered.where("size > 0").groupBy("number", "size").agg(F.count(F.lit(1)).alias("n")), "groups")
     copies = round_copies(balance(groups, sources), sources)
     ranked = with_rank(numbered, ["number", "size"], ["doc_id"], "rank")
     own = F.floor(F.col("copies") / F.col("n")) + (F.col("rank") < F.col("copies") % F.col("n")).cast("long")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartlens.llm.vectors import search_pages, usable
 
 #: Pivots, how many of them represent a vector, and the share of each page that is ranked by inner product.
-PIVOTS, NEAREST, SHARE = 128, 16, 0.1
+PIVOTS, NEAREST, SHARE = 512, 64, 0.2
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.llm.ranks import with_rank
-from chartlens.session import materialize
+from chartlens.llm.storage import stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -161,4 +161,4 @@ def packed_documents(docs: DataFrame, vocabulary: str | None = None, capacity: i
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = token_pieces(docs, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(materialize(pieces), capacity)
+    return pack_pieces(stored(pieces, "pieces"), capacity)

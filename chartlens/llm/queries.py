@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.llm import chat, exact_search, languages, mixing, near_search, packing, secrets, simhash, toxicity, urls
-from chartlens.session import materialize, scratch_path
+from chartlens.llm.storage import fresh_path
 
 #: Hosts and paths that are allowed or blocked whatever other rules say.
 SITES = (
@@ -50,7 +50,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of secrets of each kind in each document, with all their places."""
-    found = secrets.find_secrets(table(spark, tables_dir, "documents"), scratch_path(spark, "secret-ledger"))
+    found = secrets.find_secrets(table(spark, tables_dir, "documents"), fresh_path(spark, "secret-ledger"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return (found.withColumn("places", joined)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.llm.graph import components
-from chartlens.session import materialize
+from chartlens.llm.storage import stored
 
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 16, dtype=np.uint64)
 #: Fingerprints of one cell that are compared in one piece; a larger cell is cut into pairs of pieces.
@@ -133,11 +133,11 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame
     empty result. Links are found between distinct fingerprints, so a text that fills a third of
     the corpus costs one fingerprint.
     """
-    marked = materialize(fingerprints(docs, words))
-    firsts = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    marked = stored(fingerprints(docs, words), "fingerprints")
+    firsts = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "first-documents")
     roots = components(fingerprint_links(firsts, bits)).withColumnRenamed("node", "fp")
     rooted = firsts.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = materialize(rooted.join(smallest, "root").select("fp", "component_id"))
+    groups = stored(rooted.join(smallest, "root").select("fp", "component_id"), "groups")
     return marked.join(groups, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")

@@ -50,9 +50,12 @@ class Model:
     weight: np.ndarray
 
 
-def ftrl(rows: Iterator[tuple[np.ndarray, int]], passes: int = 3, alpha: float = 0.3, beta: float = 1.0,
-         l1: float = 1.0, l2: float = 1.0) -> Model:
-    """Fit the weights on (distinct grams, label 0 or 1), one row after another."""
+def ftrl(rows: Iterator[tuple[np.ndarray, int]], passes: int = 5, alpha: float = 1.0, beta: float = 1.0,
+         l1: float = 6.0, l2: float = 0.0, positive: float = 3.0) -> Model:
+    """Fit the weights on (distinct grams, label 0 or 1), one row after another.
+
+    Rows with label 1, the rarer ones, count ``positive`` times.
+    """
     rows = list(rows)
     z, n = np.zeros(2**BITS + 1), np.zeros(2**BITS + 1)
 
@@ -65,6 +68,7 @@ def ftrl(rows: Iterator[tuple[np.ndarray, int]], passes: int = 3, alpha: float =
             at = np.append(found, 2**BITS)
             w = weights(at)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+            g *= positive if label else 1.0
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
             n[at] += g * g
     w = weights(slice(None))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlens.session import materialize
+from chartlens.llm.storage import stored
 
 #: Rows of one page and queries of one block; each (page, block) is searched by one task.
 PAGE, BLOCK = 8_192, 2_048
@@ -31,8 +31,8 @@ def search_pages(rows: DataFrame, is_query: Column, k: int, score_type: str, sea
     ``k`` of the page. Pages and blocks keep their size as the table grows, so a task's memory is bounded;
     vectors of different lengths are searched apart. A query with no other row has no result.
     """
-    kept = materialize(rows.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-                       .agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector")))
+    kept = stored(rows.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+                       .agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector")), "vectors")
     chosen = kept.where(is_query)
     pages, blocks = max(1, -(-kept.count() // page)), max(1, -(-chosen.count() // block))
     number = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))

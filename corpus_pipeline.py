@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlens.llm import mixing, packing, secrets, simhash, toxicity
-from chartlens.session import scratch_path
+from chartlens.llm.storage import fresh_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mask in place of every secret; n_chars follows the new text."""
-    found = secrets.find_secrets(docs, scratch_path(spark, "secret-ledger"))
+    found = secrets.find_secrets(docs, fresh_path(spark, "secret-ledger"))
     spans = found.where(F.size("spans") > 0).select("blob", "spans").distinct()
     marked = docs.select(*COLUMNS, F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob")).join(spans, "blob", "left")
     masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("spans")))
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a tables folder; each result is written and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_path(spark, f"corpus-{name.replace(' ', '-')}")
+        path = fresh_path(spark, f"corpus-{name.replace(' ', '-')}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
