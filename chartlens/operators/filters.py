@@ -49,7 +49,7 @@ def parse_requests(requests: DataFrame, query_col: str = "query", id_col: str =
     def first(key: str) -> Column:
         return F.min_by(F.when(F.col("k") == key, F.col("v")), F.when(F.col("k") == key, F.col("i")))
 
-    country_ok = (F.col("k") == "country") & F.col("v").rlike(r"^\p{L}{2}$")
+    country_ok = (F.col("k") == "country") & F.col("v").rlike(r"^\p{L}{2}\z")
     parsed = pairs.groupBy(id_col).agg(
         F.sort_array(F.collect_list(F.when(country_ok, F.struct("i", F.upper("v").alias("c"))))).alias("_c"),
         first("popMin").alias("_pmin"), first("popMax").alias("_pmax"),
@@ -57,7 +57,7 @@ def parse_requests(requests: DataFrame, query_col: str = "query", id_col: str =
 
     def bound(c: str) -> Column:
         v = F.col(c)
-        plain = v.rlike(r"^[+-]?[0-9]+$")
+        plain = v.rlike(r"^[+-]?[0-9]+\z")
         digits = F.regexp_replace(v, r"^[+-]", "")
         negative = v.startswith("-")
         big = F.length(F.regexp_replace(digits, "^0+", "")) > 9

@@ -20,8 +20,9 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Training partitions: a fixed count gives the forest a reproducible row order.
-TRAIN_PARTITIONS = 8
+#: Rows of one training partition, and the fewest partitions. The count follows from the rows alone, so
+#: the same data has the same row order, and the same trees, on every cluster.
+ROWS_PER_PARTITION, FEWEST_PARTITIONS = 50_000, 8
 #: Split-statistics memory per tree-growing pass and node-id caching. More memory lets one pass
 #: over the data split more nodes at once; cached node ids spare re-walking every tree per pass.
 #: Neither changes the fitted trees, only how many passes it takes to grow them.
@@ -29,8 +30,9 @@ FOREST_PASS_MEMORY_MB = 1024
 FOREST_TUNING = dict(maxMemoryInMB=FOREST_PASS_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10)
 
 
-def stable_order(df: DataFrame, key: str, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+def stable_order(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition by key and sort within partitions: same rows, same order, every run."""
+    partitions = max(FEWEST_PARTITIONS, math.ceil(df.count() / ROWS_PER_PARTITION))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 

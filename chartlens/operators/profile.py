@@ -141,8 +141,9 @@ def binned_counts(vals: DataFrame, bounds: DataFrame, keys: Sequence[str], count
     """
     keys = list(keys)
     bw = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb").cast("double"))
-    # one bounds row per group; adaptive execution broadcasts it once its real size is known
-    joined = vals.join(bw, keys, "inner")
+    # One bounds row per group, and groups are column names or flags: a fixed, small number. Broadcasting
+    # it keeps the values where they are instead of shuffling them on a few hot keys.
+    joined = vals.join(F.broadcast(bw), keys, "inner")
     last = F.col("_nb") - 1
     # a one-value group has width 0: every value goes to its single bin
     guess = F.floor(F.try_divide(F.col("_v") - F.col("_lo"), F.col("_w"))).cast("int")

@@ -1,7 +1,9 @@
 """Incremental jobs over arriving chart deliveries (Structured Streaming, run until caught up).
 
-Deliveries are Parquet files named ``chart_entries*.parquet`` in the tables folder; each run
-picks up the files that arrived since the previous run with the same checkpoint.
+Deliveries are Parquet files, or folders of them, named ``chart_entries*.parquet`` in the tables folder;
+each run picks up the files that arrived since the previous run. Table and progress lie in ``out_dir``, by
+default in a folder of the shared checkpoint folder that belongs to the job and its tables folder, so a
+later session goes on from there.
 """
 
 from __future__ import annotations
@@ -10,28 +12,28 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlens.session import scratch_path
+from chartlens.session import job_path
 from chartlens.sources.tables import CHART_SCHEMA
 from chartlens.streaming.incremental import count_incrementally, load_incrementally
 
 DELIVERIES = "chart_entries*.parquet"
 
 
-def _paths(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
-    base = os.path.join(out_dir, name) if out_dir else scratch_path(spark, name)
+def _paths(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str) -> tuple[str, str]:
+    base = os.path.join(out_dir, name) if out_dir else job_path(spark, name, tables_dir)
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 
 def incremental_chart_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly arrived chart rows, cleaned, to the canonical table; return the table."""
-    table, ckpt = _paths(spark, out_dir, "chart_canonical")
+    table, ckpt = _paths(spark, tables_dir, out_dir, "chart_canonical")
     load_incrementally(spark, tables_dir, table, ckpt, DELIVERIES)
     return spark.read.schema(CHART_SCHEMA).parquet(table)
 
 
 def incremental_period_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Chart-row counts per day, ISO week, month, year and year-month, kept current as rows arrive."""
-    counts, ckpt = _paths(spark, out_dir, "period_counts")
+    counts, ckpt = _paths(spark, tables_dir, out_dir, "period_counts")
     count_incrementally(spark, tables_dir, counts, ckpt, DELIVERIES)
     return spark.read.parquet(counts).select("grain", "period", "rows")
 

@@ -18,7 +18,7 @@ from chartlens.operators.correlation import pair_moments
 from chartlens.operators.lookup import with_country_name
 from chartlens.operators.quantiles import exact_median
 from chartlens.plans import artists, calendar, dashboard, flag_tests, ingest, markets, profile, selection
-from chartlens.session import scratch_path
+from chartlens.session import job_path
 from chartlens.sources.tables import chart_entries, country_names, filter_requests
 
 REPORT_COLUMNS = ["section", "label", "metric", "value"]
@@ -184,7 +184,7 @@ def batch_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     The chart table's fingerprint is recorded after a full run; when it is unchanged the
     analyses are skipped and the previous manifest is returned.
     """
-    out = out_dir or scratch_path(spark, "batch-analysis")
+    out = out_dir or job_path(spark, "batch-analysis", tables_dir)
     manifest_path, record_path = os.path.join(out, "_manifest"), os.path.join(out, "_fingerprint")
     current = ingest.fingerprint(chart_entries(spark, tables_dir))
     if skip_unchanged and ingest.unchanged_since(spark, current, record_path):

@@ -5,9 +5,11 @@ A track is a global hit when any of its chart rows is on the global chart (NULL
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlens.operators import models as ml
@@ -226,7 +228,8 @@ def hit_feature_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_rows(chart: DataFrame, keep_null=("country",)) -> DataFrame:
     """Chart rows with no NULL in any column except those listed (NULL market is meaningful)."""
-    return chart.na.drop(how="any", subset=[c for c in chart.columns if c not in keep_null])
+    whole = [F.col(c).isNotNull() for c in chart.columns if c not in keep_null]
+    return chart.where(reduce(Column.__and__, whole))
 
 
 def fit_global_hit(spark: SparkSession, tables_dir: str, trees: int = 100, depth: int = 30,
@@ -317,10 +320,9 @@ def saved_model_batch_scoring(spark: SparkSession, tables_dir: str, model_path:
     """Score every track with the persisted global-hit model (fitting and saving it if absent)."""
     model = None
     if model_path is not None:
-        try:
+        target = spark._jvm.org.apache.hadoop.fs.Path(model_path)
+        if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
             model = PipelineModel.load(model_path)
-        except Exception:  # nothing saved there yet
-            model = None
     if model is None:
         _, _, path = fit_global_hit(spark, tables_dir, trees, depth, model_path)
         model = PipelineModel.load(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -70,6 +71,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
 
 
+def job_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """A path for what a job keeps between runs: the same for every session with the same shared folder."""
+    checkpoint_dir(spark)
+    source = hashlib.sha256(os.fspath(tables_dir).encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/{name}-{source}"
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 

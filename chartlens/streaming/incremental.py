@@ -31,12 +31,14 @@ GRAINS = {
 
 def chart_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Chart rows of the Parquet files in ``source_dir`` as a stream, oldest files first."""
-    reader = (spark.readStream.schema(CHART_SCHEMA).option("pathGlobFilter", glob)
-              .option("latestFirst", "false"))
+    """Chart rows of the Parquet files in ``source_dir`` as a stream, oldest files first.
+
+    ``glob`` may match files or folders of part files.
+    """
+    reader = spark.readStream.schema(CHART_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{glob}")
 
 
 def clean_arrivals(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from chartlens.session import get_session
 
-TABLES = ["chart_entries", "country_names", "filter_requests", "chart_lines"]
+TABLES = ["chart_entries", "country_names", "filter_requests", "chart_lines", "track_genres"]
 
 
 @pytest.fixture(scope="session")

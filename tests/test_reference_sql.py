@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same, duck
 
-PLAN_MODULES = ["dashboard", "profile", "markets", "artists", "calendar", "flag_tests", "tracks", "selection"]
+PLAN_MODULES = ["dashboard", "profile", "markets", "artists", "calendar", "flag_tests", "tracks", "selection", "quality"]
 
 
 def _cases():
