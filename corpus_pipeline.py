@@ -14,6 +14,16 @@ from chartlens.llm.storage import fresh_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row``, which identical rows share; other rows differ in it, even under one doc_id or without any."""
+    return docs.select(*COLUMNS, F.struct("doc_id", F.xxhash64(*COLUMNS).alias("content")).alias("row"))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One of the rows of each row key."""
+    return rows.withColumn("_copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("_copy = 1")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model, trained on the labelled ones, finds toxic."""
     score = toxicity.scorer(toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
@@ -22,9 +32,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group, once if it is repeated."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("n_chars"))
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").withColumn("_first", first).where("_first = 1").select(*COLUMNS)
+    rows = with_row_key(docs)
+    found = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    return distinct_rows(rows.join(kept, "row", "left_semi")).select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +49,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their share of the words."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.select(*COLUMNS).join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*COLUMNS)
+    rows = with_row_key(docs)
+    mixed = mixing.mix_sources(rows.select(F.col("row").alias("doc_id"), "text", "source"))
+    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("row")).agg(F.sum("copies").alias("copies"))
+    each = F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")
+    return distinct_rows(rows).join(copies, "row").select(*COLUMNS, each).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
