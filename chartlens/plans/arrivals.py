@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.session import job_path
 from chartlens.sources.tables import CHART_SCHEMA
-from chartlens.streaming.incremental import count_incrementally, load_incrementally
+from chartlens.streaming.incremental import count_incrementally, current_rows, keep_current, load_incrementally
 
 DELIVERIES = "chart_entries*.parquet"
 
@@ -38,6 +38,13 @@ def incremental_period_counts(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(counts).select("grain", "period", "rows")
 
 
+def incremental_current_charts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current row per track, market and chart day, whatever the order in which corrections arrive."""
+    table, ckpt = _paths(spark, tables_dir, out_dir, "current_charts")
+    keep_current(spark, tables_dir, table, ckpt, DELIVERIES)
+    return current_rows(spark, table)
+
+
 def _canonical_sql() -> str:
     from chartlens.plans.sqlparts import clean_text_sql, finite_sql
     cols = []
@@ -61,3 +68,8 @@ UNION ALL SELECT 'month', CAST(month(snapshot_date) AS VARCHAR), count(*) FROM c
 UNION ALL SELECT 'year', strftime(snapshot_date, '%Y'), count(*) FROM chart_entries GROUP BY 2
 UNION ALL SELECT 'year_month', strftime(snapshot_date, '%Y-%m'), count(*) FROM chart_entries GROUP BY 2
 """
+
+INCREMENTAL_CURRENT_CHARTS_SQL = """
+SELECT *, count(*) OVER (PARTITION BY track_id, country, snapshot_date) AS deliveries FROM chart_entries
+QUALIFY row_number() OVER (PARTITION BY track_id, country, snapshot_date ORDER BY loaded_at DESC, row_id DESC) = 1
+"""

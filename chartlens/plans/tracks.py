@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlens.operators import models as ml
+from chartlens.operators.correlation import correlation_matrix
 from chartlens.operators.groups import box_stats
 from chartlens.operators.profile import binned_counts
 from chartlens.operators.quantiles import exact_quantiles
@@ -20,7 +21,7 @@ from chartlens.operators.sampling import split_stratified
 from chartlens.operators.tracks import track_features as derive_features, track_rollup as rollup
 from chartlens.operators.tracks import with_track_features
 from chartlens.plans.sqlparts import rel_sql
-from chartlens.session import materialize, scratch_path
+from chartlens.session import materialize, scratch_path, written
 from chartlens.sources.tables import chart_entries
 
 #: Validation share and seed of the stratified track split.
@@ -39,6 +40,20 @@ def track_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup(chart_entries(spark, tables_dir))
 
 
+#: Track means that are compared with each other.
+COMPARED = ["popularity", "danceability", "energy", "loudness", "valence", "tempo"]
+
+
+def track_feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson r of popularity and audio features over tracks, for every ordered pair.
+
+    Every track counts once, however long it charts.
+    """
+    tracks = written(rollup(chart_entries(spark, tables_dir)).select(*COMPARED), "track-means")
+    pairs = spark.createDataFrame([(a, b) for a in COMPARED for b in COMPARED], "feature1 string, feature2 string")
+    return pairs.join(correlation_matrix(tracks, COMPARED), ["feature1", "feature2"], "left")
+
+
 TRACK_ROLLUP_SQL = """
 SELECT track_id,
   arg_min(name, CASE WHEN name IS NOT NULL THEN row_id END) AS name,
@@ -56,6 +71,11 @@ FROM chart_entries GROUP BY track_id
 """
 
 
+_R = "regr_sxy({0}, {1}) / nullif(sqrt(regr_sxx({0}, {1}) * regr_syy({0}, {1})), 0)"
+TRACK_FEATURE_CORRELATIONS_SQL = f"WITH t AS ({TRACK_ROLLUP_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{a}' AS feature1, '{b}' AS feature2, {_R.format(a, b)} AS r FROM t" for a in COMPARED for b in COMPARED)
+
+
 def track_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derived per-track model features."""
     return derive_features(rollup(chart_entries(spark, tables_dir)))

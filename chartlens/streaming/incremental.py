@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep chart data current as new Parquet deliveries arrive.
 
-Both jobs run with ``trigger(availableNow=True)``: each run processes every file that arrived
+All jobs run with ``trigger(availableNow=True)``: each run processes every file that arrived
 since the last run and then stops, and a run that finds nothing new does nothing. Progress
 lives in a checkpoint folder, so a stopped run resumes where it left off without losing or
 doubling rows.
@@ -9,6 +9,8 @@ doubling rows.
   the file sink, whose commit log makes each micro-batch land exactly once.
 * ``count_incrementally`` keeps row counts per (grain, period) in the streaming state store and
   overwrites the published counts after each micro-batch.
+* ``keep_current`` keeps the newest delivery of each (track, market, chart day) in the state store and
+  writes only the keys that a micro-batch changes.
 """
 
 from __future__ import annotations
@@ -75,3 +77,34 @@ def count_incrementally(spark: SparkSession, source_dir: str, counts_path: str,
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+#: What makes chart rows deliveries of the same chart position.
+ENTRY_KEY = ["track_id", "country", "snapshot_date"]
+
+
+def keep_current(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
+                 glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
+    """Write the changed keys of each micro-batch, with their newest row and number of deliveries.
+
+    A batch that is repeated after a failure replaces its own folder. ``current_rows`` reads the table.
+    """
+    rest = [name for name in CHART_SCHEMA.names if name not in ("loaded_at", "row_id")]
+    newest = (chart_stream(spark, source_dir, glob, max_files_per_trigger)
+              .groupBy(*[F.col(name).alias(f"key_{name}") for name in ENTRY_KEY])
+              .agg(F.max(F.struct("loaded_at", "row_id", *rest)).alias("newest"), F.count(F.lit(1)).alias("deliveries")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.select("newest", "deliveries").write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    query = (newest.writeStream.outputMode("update").foreachBatch(publish)
+             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current row of every key: of its versions, the one that has seen the most deliveries."""
+    versions = spark.read.parquet(table_path)
+    key = [F.col(f"newest.{name}").alias(f"key_{name}") for name in ENTRY_KEY]
+    latest = versions.groupBy(*key).agg(F.max(F.struct("deliveries", "newest")).alias("latest"))
+    return latest.select(*[F.col(f"latest.newest.{name}").alias(name) for name in CHART_SCHEMA.names], "latest.deliveries")

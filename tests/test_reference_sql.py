@@ -6,7 +6,8 @@ import pytest
 
 from conftest import assert_same, duck
 
-PLAN_MODULES = ["dashboard", "profile", "markets", "artists", "calendar", "flag_tests", "tracks", "selection", "quality"]
+PLAN_MODULES = ["dashboard", "profile", "markets", "artists", "calendar", "flag_tests", "tracks", "selection", "quality",
+                "genres", "movements", "overlap", "collaborations", "ingest", "arrivals"]
 
 
 def _cases():
