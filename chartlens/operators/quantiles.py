@@ -5,9 +5,9 @@ one task, so that task's memory grows with the distinct values of the whole grou
 for ranks or 3-decimal audio features, unbounded for wide columns such as durations. Here the
 values are counted per (group, column, value) with a map-side combined aggregation, a running
 total in value order gives every distinct value its range of row positions, and each quantile
-is read off the one or two values whose ranges hold its interpolation position. Only one row
-per distinct value is shuffled, and the ordered window streams and spills instead of building
-an in-memory map.
+is read off the one or two values whose positions hold its interpolation position. Totals are first
+taken over ranges of values, and only the few ranges that hold a wanted position are put in order, so
+no task orders all values of a column.
 
 Interpolation is linear at position (n - 1) * p, as in NumPy's default, DuckDB's
 ``quantile_cont`` and Spark's ``percentile``.
@@ -16,11 +16,23 @@ Interpolation is linear at position (n - 1) * p, as in NumPy's default, DuckDB's
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Ranges of values between a power of two and the next.
+RANGES = 64
+
+
+def value_range(value: Column) -> Column:
+    """A whole number that never falls as the value rises; it splits each doubling of the value in ``RANGES``."""
+    power = F.least(F.log2(F.abs(value)), F.lit(1025.0))  # infinity and NaN come last
+    size = F.floor(power * RANGES) + 1100 * RANGES  # positive for the smallest double too
+    return F.when(value > 0, size).when(value < 0, -size).otherwise(0)
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
                     names: Sequence[str] | None = None, column_col: str = "column_name",
                     weight: str | None = None) -> DataFrame:
@@ -40,14 +52,21 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     long = df.select(*by, w.alias("_w"), F.inline(pairs)).where(F.col("_v").isNotNull())
     counts = (long.groupBy(*keys, "_v").agg(F.sum("_w").alias("_c"))
                   .where(F.col("_c") > 0))
-    # both frames share one partitioning and order, so one sort serves them
-    ordered = Window.partitionBy(*keys).orderBy("_v")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranged = (counts.withColumn("_end", F.sum("_c").over(upto))
-                    .withColumn("_n", F.sum("_c").over(whole))
+    counts = counts.withColumn("_range", value_range(F.col("_v")))
+    in_order = Window.partitionBy(*[f"_key_{k}" for k in keys]).orderBy("_key__range")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = (counts.groupBy(*[F.col(k).alias(f"_key_{k}") for k in [*keys, "_range"]]).agg(F.sum("_c").alias("_size"))
+                    .withColumn("_before", F.sum("_size").over(upto) - F.col("_size"))
+                    .withColumn("_n", F.sum("_size").over(whole)))
+    # only ranges that hold a wanted position are put in order
+    wanted = [side((F.col("_n") - 1) * F.lit(float(p))) for p in probs for side in (F.floor, F.ceil)]
+    held = reduce(Column.__or__, [(k >= F.col("_before")) & (k < F.col("_before") + F.col("_size")) for k in wanted])
+    same = reduce(Column.__and__, [counts[k].eqNullSafe(ranges[f"_key_{k}"]) for k in [*keys, "_range"]])
+    upto = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = (counts.join(ranges.where(held), same)
+                    .withColumn("_end", F.col("_before") + F.sum("_c").over(upto))
                     .withColumn("_start", F.col("_end") - F.col("_c")))
-    # the window leaves rows partitioned by the keys, so this aggregate needs no further shuffle
     n = F.col("_n")
     picks = [F.max("_n").alias("n")]
     for i, p in enumerate(probs):

@@ -1,16 +1,12 @@
-"""Saved results: analyses written once as named tables and served by name afterwards."""
+"""The catalogue of saved results: analyses that readers get by name."""
 
 from __future__ import annotations
 
-import os
-import time
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlens.plans import artists, calendar, flag_tests, markets, profile
 from chartlens.session import job_path
+from chartlens.sources.saved import save_results, saved_tables
 
 #: Results that the catalogue holds, by name.
 SAVED = {
@@ -22,39 +18,6 @@ SAVED = {
 }
 
 
-def save_results(spark: SparkSession, results: dict[str, DataFrame], folder: str) -> None:
-    """Write each result and then list all of them in the catalogue at ``folder``.
-
-    Every save writes new tables; readers see the earlier ones until the new ones are listed.
-    """
-    saved_at, rows = time.time_ns(), []
-    for name, result in results.items():
-        path = os.path.join(folder, "tables", f"{name}-{os.urandom(6).hex()}")
-        result.write.parquet(path)
-        rows.append((name, path, saved_at))
-    spark.createDataFrame(rows, "table_name string, path string, saved_at long").coalesce(1).write.mode("append").parquet(os.path.join(folder, "catalog"))
-
-
-def saved_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The latest saved table of each name; empty if nothing was saved at ``folder``."""
-    try:
-        catalog = spark.read.parquet(os.path.join(folder, "catalog"))
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return {}
-        raise
-    latest = catalog.groupBy("table_name").agg(F.max_by("path", "saved_at").alias("path")).orderBy("table_name").collect()
-    return {row.table_name: spark.read.parquet(row.path) for row in latest}
-
-
-def saved_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One saved table by name; ``LookupError`` if there is none."""
-    tables = saved_tables(spark, folder)
-    if name not in tables:
-        raise LookupError(f"no saved result is called {name!r}")
-    return tables[name]
-
-
 def saved_results_catalog(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Save the catalogue's results and list them with their sizes and columns, as read back."""
     folder = folder or job_path(spark, "saved-results", tables_dir)

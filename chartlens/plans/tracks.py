@@ -20,8 +20,10 @@ from chartlens.operators.quantiles import exact_quantiles
 from chartlens.operators.sampling import split_stratified
 from chartlens.operators.tracks import track_features as derive_features, track_rollup as rollup
 from chartlens.operators.tracks import with_track_features
+from chartlens.plans.ingest import fingerprint
 from chartlens.plans.sqlparts import rel_sql
-from chartlens.session import materialize, scratch_path, written
+from chartlens.session import job_path, materialize, scratch_path, written
+from chartlens.sources.saved import save_results, saved_tables
 from chartlens.sources.tables import chart_entries
 
 #: Validation share and seed of the stratified track split.
@@ -256,7 +258,8 @@ def fit_global_hit(spark: SparkSession, tables_dir: str, trees: int = 100, depth
                    model_path: str | None = None):
     """Fit the global-hit forest on training tracks and save it with its feature transforms.
 
-    Returns (model, table, path) where table holds every surviving track with its split flag.
+    Returns (model, table, path) where table holds every surviving track with its split flag. It is
+    written beside the model, to ``path`` with ``-tracks`` behind it.
     """
     table = ml.stable_order(_model_table(complete_rows(chart_entries(spark, tables_dir))), "track_id")
     # one row per track: far smaller than the chart rows, reused by every statistic and tree level
@@ -267,7 +270,8 @@ def fit_global_hit(spark: SparkSession, tables_dir: str, trees: int = 100, depth
                                              trees=trees, depth=depth)
     model = pipeline.fit(train)
     path = model_path or scratch_path(spark, "global-hit-model")
-    model.write().overwrite().save(path)
+    model.save(path)
+    table.write.parquet(f"{path}-tracks")
     return model, table, path
 
 
@@ -277,10 +281,22 @@ def _scored(model, rows: DataFrame) -> DataFrame:
         ml.class1_probability().alias("probability"))
 
 
+def saved_global_hit(spark: SparkSession, tables_dir: str, trees: int, depth: int) -> tuple[str, DataFrame]:
+    """(path of the saved model, its scores of all tracks), fitted once for each state of the chart table."""
+    state = fingerprint(chart_entries(spark, tables_dir)).first()["fingerprint"]
+    folder = job_path(spark, "global-hit", f"{tables_dir} {state} {trees} {depth}")
+    if not (saved := saved_tables(spark, folder)):
+        model, table, path = fit_global_hit(spark, tables_dir, trees, depth)
+        scores = _scored(model, table).join(table.select("track_id", "is_validation"), "track_id")
+        save_results(spark, {"model": spark.createDataFrame([(path,)], "path string"), "scores": scores}, folder)
+        saved = saved_tables(spark, folder)
+    return saved["model"].first()["path"], saved["scores"]
+
+
 def global_hit_classifier(spark: SparkSession, tables_dir: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """Validation tracks scored by the global-hit forest trained on the training tracks."""
-    model, table, _ = fit_global_hit(spark, tables_dir, trees, depth)
-    return _scored(model, table.where(F.col("is_validation")))
+    _, scores = saved_global_hit(spark, tables_dir, trees, depth)
+    return scores.where("is_validation").drop("is_validation")
 
 
 def hit_confusion_matrix(spark: SparkSession, tables_dir: str, trees: int = 100, depth: int = 30) -> DataFrame:
@@ -327,8 +343,8 @@ def hit_classification_report(spark: SparkSession, tables_dir: str, trees: int =
 
 def hit_feature_importances(spark: SparkSession, tables_dir: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """Impurity importances of the global-hit forest, ranked."""
-    model, _, _ = fit_global_hit(spark, tables_dir, trees, depth)
-    imp = ml.importances(model, CLASSIFIER_FEATURES)
+    path, _ = saved_global_hit(spark, tables_dir, trees, depth)
+    imp = ml.importances(PipelineModel.load(path), CLASSIFIER_FEATURES)
     df = spark.createDataFrame(imp, "feature string, importance double")
     ranked = sorted(imp, key=lambda t: (-t[1], t[0]))
     order = spark.createDataFrame([(f, i + 1) for i, (f, _) in enumerate(ranked)], "feature string, rank int")
@@ -337,17 +353,12 @@ def hit_feature_importances(spark: SparkSession, tables_dir: str, trees: int = 1
 
 def saved_model_batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                               trees: int = 100, depth: int = 30) -> DataFrame:
-    """Score every track with the persisted global-hit model (fitting and saving it if absent)."""
-    model = None
-    if model_path is not None:
-        target = spark._jvm.org.apache.hadoop.fs.Path(model_path)
-        if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
-            model = PipelineModel.load(model_path)
-    if model is None:
-        _, _, path = fit_global_hit(spark, tables_dir, trees, depth, model_path)
-        model = PipelineModel.load(path)
-    table = ml.stable_order(_model_table(complete_rows(chart_entries(spark, tables_dir))), "track_id")
-    scored = model.transform(table.withColumn("label", F.col("global_hit").cast("double")))
+    """Score every track with a saved global-hit model, by default the one for the current chart table.
+
+    The tracks are those written beside the model, so scores equal the classifier's to the last digit.
+    """
+    path = model_path or saved_global_hit(spark, tables_dir, trees, depth)[0]
+    scored = PipelineModel.load(path).transform(spark.read.parquet(f"{path}-tracks"))
     return scored.select("track_id", F.col("prediction").cast("int").alias("prediction"),
                          ml.class1_probability().alias("probability"))
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from chartlens.plans import arrivals, catalog, clusters, collaborations, quality
+from chartlens.sources import saved
 from chartlens.sources.tables import CHART_SCHEMA
 
 
@@ -72,11 +73,11 @@ def test_saved_results_are_served_by_name(spark, odd, tmp_path):
         listed = {r.table_name: r for r in catalog.saved_results_catalog(spark, odd, folder).collect()}
     assert set(listed) == set(catalog.SAVED)
     for name in ("top_artists", "missing_profile"):
-        saved, fresh = catalog.saved_table(spark, folder, name), catalog.SAVED[name](spark, odd)
-        assert sorted(map(str, saved.collect())) == sorted(map(str, fresh.collect())) and saved.dtypes == fresh.dtypes
+        table, fresh = saved.saved_table(spark, folder, name), catalog.SAVED[name](spark, odd)
+        assert sorted(map(str, table.collect())) == sorted(map(str, fresh.collect())) and table.dtypes == fresh.dtypes
         assert listed[name].row_count == fresh.count() and listed[name].column_names == fresh.columns
     with pytest.raises(LookupError):
-        catalog.saved_table(spark, folder, "other")
+        saved.saved_table(spark, folder, "other")
 
 
 def test_current_charts_take_late_corrections(spark, tmp_path):

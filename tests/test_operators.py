@@ -230,3 +230,14 @@ def test_value_table_scans_agree_across_buckets(spark, monkeypatch):
     assert many[2] == one[2]
     pdf = counts.toPandas().sort_values(["rows", "k"])
     assert [r[3] for r in many[2]] == list(pdf.rows.cumsum())
+
+
+def test_quantiles_join_ranges_of_values(spark):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(0, 1e3, 400), rng.normal(0, 1e-3, 400), [0.0, -0.0, 5e-324, -5e-324, 1e308, -1e308]])
+    df = spark.createDataFrame([(None if i % 3 else "g", float(v)) for i, v in enumerate(values)], "g string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, ["v"], probs, ["g"]).collect()}
+    for key, part in ((None, [v for i, v in enumerate(values) if i % 3]), ("g", values[::3])):
+        assert got[key].n == len(part)
+        assert [got[key][f"q{i}"] for i in range(len(probs))] == pytest.approx(list(np.quantile(part, probs)))
