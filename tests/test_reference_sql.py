@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 
 PLAN_MODULES = ["dashboard", "profile", "markets", "artists", "calendar", "flag_tests", "tracks", "selection", "quality",
                 "genres", "movements", "overlap", "collaborations", "ingest", "arrivals"]
