@@ -17,7 +17,7 @@ from chartlens.operators import filters as flt
 from chartlens.operators.correlation import pair_moments
 from chartlens.operators.lookup import with_country_name
 from chartlens.operators.quantiles import exact_median
-from chartlens.plans import artists, calendar, dashboard, flag_tests, ingest, markets, profile, selection
+from chartlens.plans import artists, calendar, dashboard, flag_tests, ingest, markets, profile, samples, selection
 from chartlens.session import job_path
 from chartlens.sources.tables import chart_entries, country_names, filter_requests
 
@@ -157,22 +157,29 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 #: Analyses of the batch run, in run order: (result name, job).
 BATCH_ANALYSES = [
     ("table_overview", profile.table_overview), ("missing_profile", profile.missing_profile),
+    ("top_missing_columns", profile.top_missing_columns), ("top_track_titles", profile.top_track_titles),
     ("describe_numeric", profile.describe_numeric), ("feature_histograms", profile.feature_histograms),
     ("daily_counts", calendar.daily_counts), ("weekly_counts", calendar.weekly_counts),
     ("monthly_counts", calendar.monthly_counts), ("yearly_counts", calendar.yearly_counts),
     ("temporal_summary", calendar.temporal_summary), ("top_countries", markets.top_countries),
     ("market_summary", markets.market_summary), ("countries_by_artists", markets.countries_by_artists),
     ("top_countries_with_others", markets.top_countries_with_others),
+    ("market_size_histogram", markets.market_size_histogram),
     ("audio_correlation_matrix", profile.audio_correlation_matrix),
     ("strongest_correlations", profile.strongest_correlations),
     ("correlation_summary", profile.correlation_summary),
+    ("audio_scatter_points", samples.audio_scatter_points),
     ("select_k_best_f", selection.select_k_best_f), ("select_by_correlation", selection.select_by_correlation),
+    ("select_rfe", selection.select_rfe),
     ("rank_model_comparison", selection.rank_model_comparison),
+    ("rank_prediction_table", selection.rank_prediction_table),
     ("top_artists", artists.top_artists), ("artist_diversity", artists.artist_diversity),
-    ("explicit_rank_stats", flag_tests.explicit_rank_stats),
+    ("top_tracks", artists.top_tracks), ("explicit_share", profile.explicit_share),
+    ("explicit_rank_stats", flag_tests.explicit_rank_stats), ("explicit_rank_box", flag_tests.explicit_rank_box),
     ("explicit_rank_t_test", flag_tests.explicit_rank_t_test),
     ("explicit_rank_mann_whitney", flag_tests.explicit_rank_mann_whitney),
     ("overview_report", overview_report),
+    ("select_by_forest", selection.select_by_forest),  # last: it needs by far the most time and memory
 ]
 
 
@@ -181,14 +188,16 @@ def batch_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Clean, profile, time, market, audio, selection, model, artist and flag analyses, each
     written as a Parquet table under ``out_dir``; returns the manifest (analysis, path, rows).
 
-    The chart table's fingerprint is recorded after a full run; when it is unchanged the
-    analyses are skipped and the previous manifest is returned.
+    The chart table's fingerprint is recorded after a full run; when it is unchanged and the
+    previous manifest has every analysis, they are skipped and that manifest is returned.
     """
     out = out_dir or job_path(spark, "batch-analysis", tables_dir)
     manifest_path, record_path = os.path.join(out, "_manifest"), os.path.join(out, "_fingerprint")
     current = ingest.fingerprint(chart_entries(spark, tables_dir))
     if skip_unchanged and ingest.unchanged_since(spark, current, record_path):
-        return spark.read.parquet(manifest_path)
+        previous = spark.read.parquet(manifest_path)
+        if {name for name, _ in BATCH_ANALYSES} <= {r.analysis for r in previous.select("analysis").collect()}:
+            return previous
     rows = []
     cleaned = ingest.preprocess_chart_entries(spark, tables_dir, out)
     rows.append(("chart_clean", os.path.join(out, "chart_clean"), cleaned.count()))

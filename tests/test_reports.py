@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from chartlens.operators import filters as flt
-from chartlens.plans import calendar, markets, reports
+from chartlens.plans import calendar, markets, reports, selection
 from chartlens.sources.tables import chart_entries, filter_requests
 
 
@@ -28,6 +28,21 @@ def test_batch_run_writes_results_and_skips_unchanged_input(spark, odd, tmp_path
     assert len(calls) == 2
     again = {r.analysis: r.rows for r in reports.batch_analysis_run(spark, odd, out).collect()}
     assert again == first and len(calls) == 2
+    monkeypatch.setattr(reports, "BATCH_ANALYSES", [*reports.BATCH_ANALYSES, ("yearly_counts", counted(calendar.yearly_counts))])
+    more = {r.analysis for r in reports.batch_analysis_run(spark, odd, out).collect()}
+    assert more == {*first, "yearly_counts"}  # an earlier run without this analysis doesn't count as done
+
+
+def test_batch_run_writes_selectors_boxes_and_top_lists(spark, odd, tmp_path, monkeypatch):
+    slow = {"select_by_forest": selection.select_by_forest, "select_rfe": selection.select_rfe,
+            "rank_prediction_table": selection.rank_prediction_table}
+    quick = {"explicit_rank_box", "top_tracks", "explicit_share", "market_size_histogram", "audio_scatter_points",
+             "top_missing_columns", "top_track_titles"}
+    jobs = dict(reports.BATCH_ANALYSES)
+    assert {name: jobs.get(name) for name in slow} == slow
+    monkeypatch.setattr(reports, "BATCH_ANALYSES", [x for x in reports.BATCH_ANALYSES if x[0] in quick])
+    rows = {r.analysis: r.rows for r in reports.batch_analysis_run(spark, odd, str(tmp_path / "batch")).collect()}
+    assert set(rows) == quick | {"chart_clean"} and all(rows.values())
 
 
 def test_filtered_report_market_activity_matches_brute_force(spark, sf001):
