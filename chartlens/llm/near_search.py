@@ -48,13 +48,13 @@ def near_vectors(rows: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS
                  share: float = SHARE) -> DataFrame:
     """(query_id, rank, vec_id, score) of ``k`` rows with large inner products for each query row.
 
-    The ``pivots`` reference vectors are a sample of that size; every row is indexed. Scores are exact, in
+    The ``pivots`` reference vectors are a sample of the different vectors; every row is indexed. Scores are exact, in
     double precision; ties go to the smaller vec_id. Vectors that are null or zero, or hold a null or a
     number that isn't finite, take no part; vectors of different lengths never meet. A repeated vec_id
     counts once.
     """
     rows = rows.where(usable("vector")).where(F.exists("vector", lambda x: x != 0))
-    sample = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(pivots).select("vector").collect()]
+    sample = [r.vector for r in rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect()]
 
     def search(ids, vectors, query_ids, queries):
         fitting = np.array([v for v in sample if len(v) == vectors.shape[1]] or vectors[:1])

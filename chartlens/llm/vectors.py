@@ -22,6 +22,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))), F.lit(False))
 
 
+def first_copies(vectors: np.ndarray, most: int) -> np.ndarray:
+    """Whether each row is among the first ``most`` with its vector."""
+    same = pd.Series(np.unique(vectors, axis=0, return_inverse=True)[1].ravel())
+    return (same.groupby(same).cumcount() < most).to_numpy()
+
+
 def search_pages(rows: DataFrame, is_query: Column, k: int, score_type: str, search: Search,
                  page: int = PAGE, block: int = BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` best rows for each query row, ties to the smaller vec_id.
@@ -44,7 +50,9 @@ def search_pages(rows: DataFrame, is_query: Column, k: int, score_type: str, sea
         out = {"query_id": [], "vec_id": [], "score": []}
         if len(page_rows) and len(queries):
             page_rows = page_rows.sort_values("vec_id")
-            found = search(page_rows.vec_id.to_numpy(), np.stack(page_rows.vector), queries.vec_id.to_numpy(), np.stack(queries.vector))
+            ids, vectors = page_rows.vec_id.to_numpy(), np.stack(page_rows.vector)
+            first = first_copies(vectors, k + 1)  # later copies lose every tie, also when one of these is the query
+            found = search(ids[first], vectors[first], queries.vec_id.to_numpy(), np.stack(queries.vector))
             for query, (ids, scores) in zip(queries.vec_id, found):
                 best = np.lexsort((ids, -scores))[:k]
                 out["query_id"].append(np.full(len(best), query))
