@@ -71,11 +71,12 @@ def largest_products(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``rows`` has (vec_id, vector array<double>) with whole numbers as components; products below 2**53 are
     exact. Ties go to the smaller vec_id. Vectors that are null, or hold a null or a number that isn't
-    finite, take no part; vectors of different lengths never meet. A repeated vec_id counts once.
+    finite, take no part; vectors of different lengths never meet. Wholly equal rows count once; of several
+    vectors with one vec_id the smallest is the query, and the others can be found.
     """
-    def search(ids, vectors, query_ids, queries):
-        tree, own = Tree(vectors), dict(zip(ids.tolist(), range(len(ids))))
-        found = [tree.best(query, k, own.get(i, -1)) for i, query in zip(query_ids.tolist(), queries)]
+    def search(ids, vectors, own, queries):
+        tree = Tree(vectors)
+        found = [tree.best(query, k, at) for at, query in zip(own.tolist(), queries)]
         return [(ids[at], products.astype(np.int64)) for at, products in found]
 
     return search_pages(rows.where(usable("vector")), is_query, k, "long", search)

@@ -50,22 +50,22 @@ def near_vectors(rows: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS
 
     The ``pivots`` reference vectors are a sample of the different vectors; every row is indexed. Scores are exact, in
     double precision; ties go to the smaller vec_id. Vectors that are null or zero, or hold a null or a
-    number that isn't finite, take no part; vectors of different lengths never meet. A repeated vec_id
-    counts once.
+    number that isn't finite, take no part; vectors of different lengths never meet. Wholly equal rows count
+    once; of several vectors with one vec_id the smallest is the query, and the others can be found.
     """
     rows = rows.where(usable("vector")).where(F.exists("vector", lambda x: x != 0))
     sample = [r.vector for r in rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect()]
 
-    def search(ids, vectors, query_ids, queries):
+    def search(ids, vectors, own, queries):
         fitting = np.array([v for v in sample if len(v) == vectors.shape[1]] or vectors[:1])
         orders = [pivot_order(unit(x), unit(fitting), nearest) for x in (vectors, queries)]
         keep, found = min(len(ids), max(k + 1, int(share * len(ids)))), []
         for at in range(0, len(queries), 256):
             gain = footrule_gain(orders[0], orders[1][at:at + 256], len(fitting)).astype(np.int64)
             best = gain * len(ids) - np.arange(len(ids))  # rows ascend by id: equal distances go to the smaller one
-            for query_id, query, near in zip(query_ids[at:at + 256], queries[at:at + 256], best):
+            for skip, query, near in zip(own[at:at + 256], queries[at:at + 256], best):
                 near = np.argpartition(-near, keep - 1)[:keep]
-                near = near[ids[near] != query_id]
+                near = near[near != skip]
                 found.append((ids[near], (vectors[near] * query).sum(axis=1)))
         return found
 

@@ -28,20 +28,30 @@ def first_copies(vectors: np.ndarray, most: int) -> np.ndarray:
     return (same.groupby(same).cumcount() < most).to_numpy()
 
 
+def own_rows(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Where each query's own row is among the rows, which ascend by id; -1 if it isn't there."""
+    own = np.full(len(queries), -1)
+    for i, (a, b) in enumerate(zip(np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, "right"))):
+        same = np.flatnonzero((vectors[a:b] == queries[i]).all(axis=1))
+        own[i] = a + same[0] if len(same) else -1
+    return own
+
+
 def search_pages(rows: DataFrame, is_query: Column, k: int, score_type: str, search: Search,
                  page: int = PAGE, block: int = BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` best rows for each query row, ties to the smaller vec_id.
 
-    ``rows`` has (vec_id, vector array<double>); a repeated vec_id counts once, with its smallest vector.
-    ``search(ids, vectors, query_ids, queries)`` gives, for each query, ids and scores that hold the best
-    ``k`` of the page. Pages and blocks keep their size as the table grows, so a task's memory is bounded;
+    ``rows`` has (vec_id, vector array<double>); wholly equal rows count once. Of several vectors with one
+    vec_id the smallest is the query, and the others are found like any row.
+    ``search(ids, vectors, own, queries)`` gives, for each query, ids and scores that hold the best ``k`` of
+    the page without the row at ``own``, the query's own position or -1. Pages and blocks keep their size as the table grows, so a task's memory is bounded;
     vectors of different lengths are searched apart. A query with no other row has no result.
     """
-    kept = stored(rows.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-                       .agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector")), "vectors")
-    chosen = kept.where(is_query)
+    kept = stored(rows.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
+                       .distinct().withColumn("size", F.size("vector")), "vectors")
+    chosen = kept.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector"))
     pages, blocks = max(1, -(-kept.count() // page)), max(1, -(-chosen.count() // block))
-    number = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    number = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     left = kept.select("size", number(pages).alias("page"), every(blocks).alias("block"), "vec_id", "vector")
     right = chosen.select("size", every(pages).alias("page"), number(blocks).alias("block"), "vec_id", "vector")
@@ -49,10 +59,12 @@ def search_pages(rows: DataFrame, is_query: Column, k: int, score_type: str, sea
     def find(page_rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = {"query_id": [], "vec_id": [], "score": []}
         if len(page_rows) and len(queries):
-            page_rows = page_rows.sort_values("vec_id")
             ids, vectors = page_rows.vec_id.to_numpy(), np.stack(page_rows.vector)
+            order = np.lexsort((*vectors.T, ids))
+            ids, vectors, asked = ids[order], vectors[order], np.stack(queries.vector)
             first = first_copies(vectors, k + 1)  # later copies lose every tie, also when one of these is the query
-            found = search(ids[first], vectors[first], queries.vec_id.to_numpy(), np.stack(queries.vector))
+            ids, vectors = ids[first], vectors[first]
+            found = search(ids, vectors, own_rows(ids, vectors, queries.vec_id.to_numpy(), asked), asked)
             for query, (ids, scores) in zip(queries.vec_id, found):
                 best = np.lexsort((ids, -scores))[:k]
                 out["query_id"].append(np.full(len(best), query))
