@@ -84,9 +84,9 @@ def assemble(turns: pa.Table) -> pa.RecordBatch:
 
 
 def starts(turns: pa.Table) -> np.ndarray:
-    """Whether each row begins a conversation; null is a conv_id of its own."""
+    """Whether each row begins a conversation; one without a conv_id always does."""
     ids, null = pc.fill_null(turns["conv_id"], 0).to_numpy(), pc.is_null(turns["conv_id"]).to_numpy()
-    return np.append(True, (ids[1:] != ids[:-1]) | (null[1:] != null[:-1]))[:len(ids)]
+    return np.append(True, (ids[1:] != ids[:-1]) | null[1:] | null[:-1])[:len(ids)]
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -94,8 +94,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     ``loss`` lists where the texts of assistant turns lie in ``text`` (start, end; code points, end
     exclusive). Turns are in order of turn, then role and text, nulls first; a repeated row is a turn of
-    its own. Null roles and texts count as empty, and turns without a conv_id make one conversation. A
-    task holds one batch of turns and the conversation that it ends in.
+    its own. Null roles and texts count as empty, and each turn without a conv_id is a conversation of its
+    own, formatted where it is read. A task holds one batch of turns and the conversation that it ends in.
     """
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -110,9 +110,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         if rest is not None:
             yield assemble(rest)
 
-    return (turns.selectExpr("cast(conv_id as long) conv_id", "turn", "role", "text")
-            .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "text")
+    turns = turns.selectExpr("cast(conv_id as long) conv_id", "turn", "role", "text")
+    joined = turns.where("conv_id is not null").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return (joined.union(turns.where("conv_id is null")).select("conv_id", "role", "text")
             .mapInArrow(form, "conv_id long, turns long, text string, loss array<struct<start:int,end:int>>"))
 
 
