@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -31,22 +31,45 @@ class Model:
 
 
 def most_frequent(counts: DataFrame, keep: int) -> pd.DataFrame:
-    """The ``keep`` most frequent grams of (gram, lang, n), each with its counts by language."""
-    by_gram = counts.groupBy("gram").agg(F.sum("n").alias("total"), F.collect_list("lang").alias("langs"),
-                                         F.collect_list("n").alias("counts"))
-    return by_gram.orderBy(F.desc("total"), "gram").limit(keep).toPandas()
+    """``keep`` grams of (gram, lang, n), each with its counts by language: every language's most frequent, in turn."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    by_gram = counts.withColumn("place", place).groupBy("gram").agg(
+        F.min("place").alias("best"), F.sum("n").alias("total"), F.collect_list("lang").alias("langs"), F.collect_list("n").alias("counts"))
+    return by_gram.orderBy("best", F.desc("total"), "gram").limit(keep).toPandas()
+
+
+def shares(sizes: dict[str, int], rows: int) -> dict[str, int]:
+    """Deal ``rows`` out evenly; what a small language doesn't need goes to the larger ones."""
+    dealt = {}
+    for i, (lang, size) in enumerate(sorted(sizes.items(), key=lambda x: (x[1], x[0]))):
+        dealt[lang] = min(size, (rows - sum(dealt.values())) // (len(sizes) - i))
+    return dealt
+
+
+def sample(docs: DataFrame, rows: int) -> DataFrame:
+    """(lang, text) of at most ``rows`` different documents, shared out among the languages; the same on every run."""
+    sizes = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    if not sizes:
+        return docs.select("lang", "text")
+    dealt = shares(sizes, rows)
+    # A hash picks a few more rows than are dealt, so that only those are sorted.
+    by_lang = lambda values: F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("lang")]
+    part = by_lang({lang: min(1.0, (n + 5 * n ** 0.5 + 5) / sizes[lang]) for lang, n in dealt.items()})
+    order = F.xxhash64("doc_id", "text")
+    few = docs.select("doc_id", "lang", "text").where(F.pmod(order, F.lit(1 << 30)) < part * (1 << 30)).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id", "text"))
+    return few.withColumn("place", place).where(F.col("place") <= by_lang(dealt)).select("lang", "text")
 
 
 def fit(docs: DataFrame, rows: int = 8_000, words: int = 60_000, grams: int = 20_000) -> Model:
     """Learn from at most ``rows`` of the documents (doc_id, text, lang); rows without lang are left out.
 
     The model keeps the ``words`` most frequent words and the ``grams`` most frequent n-grams of each
-    size, which bounds what reaches the driver and the tasks. The number of languages is taken to be
-    small. The sample is the same on every run.
+    size, which bounds what reaches the driver and the tasks. Both are shared out among the languages, so
+    that a rare one is learned beside a dominant one. The number of languages is taken to be small.
     """
-    chosen = F.broadcast(docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    train = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text").join(chosen, "doc_id")
+    # Chosen rows lie together by language; counting them is work for all cores.
+    train = sample(docs.where(F.col("lang").isNotNull()), rows).repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -56,7 +79,7 @@ def fit(docs: DataFrame, rows: int = 8_000, words: int = 60_000, grams: int = 20
             rows = [(word, lang, n) for lang, counts in found.items() for word, n in counts.items()]
             yield pd.DataFrame(rows, columns=["gram", "lang", "n"])
 
-    counted = (train.select("lang", "text").mapInPandas(count, "gram string, lang string, n long")
+    counted = (train.mapInPandas(count, "gram string, lang string, n long")
                .groupBy("gram", "lang").agg(F.sum("n").alias("n")).persist())
     edged = counted.withColumn("gram", F.concat(F.lit(" "), "gram", F.lit(" ")))
     tables = {0: most_frequent(counted, words)}

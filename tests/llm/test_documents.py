@@ -159,6 +159,21 @@ def test_languages_on_held_out_rows(spark):
     assert {row[0].lang_pred for row in docs.select(nothing("text")).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_beside_a_dominant_one(spark):
+    """The words are made up: 3,000 texts of one language with many words, and 6 of another."""
+    rng = random.Random(13)
+    common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    rare = ["".join(rng.choices("opqrstuv", k=6)) for _ in range(20)]
+    texts = [" ".join(rng.choices(common, k=20)) for _ in range(3000)] + [" ".join(rng.choices(rare, k=20)) for _ in range(6)]
+    docs = documents(spark, texts, lang=["common"] * 3000 + ["rare"] * 6)
+    model = languages.fit(docs, rows=100, words=60, grams=60)
+    assert model.languages == ["common", "rare"] and set(rare) <= set(model.words) and len(model.words) == 60
+    assert languages.score_text(" ".join(rare), languages.WordScores(model))[0] == "rare"
+    assert languages.score_text(" ".join(common[:20]), languages.WordScores(model))[0] == "common"
+    assert languages.sample(docs, 100).count() == 100
+    assert languages.shares({"a": 3, "b": 1000, "c": 50}, 100) == {"a": 3, "c": 48, "b": 49}
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5):
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [s for s in sizes if s is None]
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
