@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.llm import chat, exact_search, languages, mixing, near_search, packing, secrets, simhash, toxicity, urls
+from chartlens.llm import chat, exact_search, languages, mixing, near_search, packing, secrets, simhash, toxicity, urls, word_classes
 from chartlens.llm.storage import fresh_path
 
 #: Hosts and paths that are allowed or blocked whatever other rules say.
@@ -102,3 +102,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with weights 5, 2 and 1 takes."""
     mixed = mixing.mix_sources(table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document under a class-based bigram model; a seventh of them is held out from training."""
+    docs, held_out = table(spark, tables_dir, "documents"), in_fold(7, 2)
+    model, counts = word_classes.fit(docs.where(~held_out))
+    return (word_classes.score_texts(docs, model, counts)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
