@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chartlens.llm.storage import stored
 
 #: Types that are single words, types that are endings, classes, and words whose counts are broadcast.
-WORDS, ENDINGS, CLASSES, HEAD = 8_192, 4_096, 64, 500_000
+WORDS, ENDINGS, CLASSES, HEAD = 3_000, 3_000, 64, 300_000
 #: What a count loses to the words of its type that training texts lack, and the weight of class frequencies.
 DISCOUNT, SMOOTHING = 0.6, 20.0
 #: Hash of the token that ends every text; no word is empty.
@@ -116,7 +116,7 @@ def type_pairs(docs: DataFrame, types: Types) -> DataFrame:
                 at = np.fromiter(map(type_of.__getitem__, found), np.int64, len(found))
                 held.append(at[:-1] * size + at[1:])
                 rows += len(at)
-                if rows > 4 * HELD:
+                if rows > 8 * HELD:
                     yield table()
                     held, rows = [], 0
         yield table()
@@ -124,18 +124,29 @@ def type_pairs(docs: DataFrame, types: Types) -> DataFrame:
     return docs.select("text").mapInPandas(count, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
-def contexts(pairs: DataFrame, classes: np.ndarray, number: int) -> np.ndarray:
-    """How often each type stands before (first half of the columns) and behind each class."""
+def near_classes(pairs: DataFrame, classes: np.ndarray, number: int) -> DataFrame:
+    """(cell, n): how often each type stands before (first half of a type's cells) and behind each class."""
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(classes) * 2 * number, np.int64)
         for batch in batches:
             first, second, n = (batch[c].to_numpy() for c in ("first", "second", "n"))
-            cells, at = np.unique(np.concatenate([first * 2 * number + classes[second], second * 2 * number + number + classes[first]]), return_inverse=True)
-            yield pd.DataFrame({"cell": cells, "n": np.bincount(at, np.tile(n, 2), len(cells)).astype(np.int64)})
+            np.add.at(total, first * 2 * number + classes[second], n)
+            np.add.at(total, second * 2 * number + number + classes[first], n)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": found, "n": total[found]})
 
-    found = pairs.mapInPandas(add, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(len(classes) * 2 * number)
-    table[found["cell"].to_numpy(np.int64)] = found["n"]
-    return table.reshape(len(classes), 2 * number)
+    return pairs.mapInPandas(add, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+
+
+def with_contexts(pairs: DataFrame, classes: np.ndarray, number: int, learn, schema: str) -> pd.DataFrame:
+    """What ``learn`` makes of the matrix of ``near_classes``, whose size the numbers of types and classes fix, in one task."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros(len(classes) * 2 * number)
+        for batch in batches:
+            np.add.at(table, batch["cell"].to_numpy(), batch["n"].to_numpy())
+        yield learn(table.reshape(len(classes), 2 * number))
+
+    return near_classes(pairs, classes, number).repartition(1).mapInPandas(run, schema).toPandas()
 
 
 def transitions(near: np.ndarray, classes: np.ndarray, number: int) -> np.ndarray:
@@ -213,8 +224,10 @@ def fit(docs: DataFrame, words: int = WORDS, endings: int = ENDINGS, classes: in
     place = np.empty(len(types), np.int64)
     place[np.argsort(-size, kind="stable")] = np.arange(len(types)) % classes
     for turn in range(rounds):
-        place = exchange(contexts(pairs, place, classes), place, classes, turn)
-    table = transitions(contexts(pairs, place, classes), place, classes)
+        learn = lambda near: pd.DataFrame({"place": exchange(near, place, classes, turn)})
+        place = with_contexts(pairs, place, classes, learn, "place long").place.to_numpy()
+    flat = lambda near: pd.DataFrame({"n": transitions(near, place, classes).ravel()})
+    table = with_contexts(pairs, place, classes, flat, "n double").n.to_numpy().reshape(classes, classes)
     class_size = np.bincount(place, size, classes)
     follow = (table + SMOOTHING * class_size / class_size.sum()) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
     with np.errstate(divide="ignore"):  # classes may be empty; no word is in them
