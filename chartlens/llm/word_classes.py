@@ -146,7 +146,8 @@ def with_contexts(pairs: DataFrame, classes: np.ndarray, number: int, learn, sch
             np.add.at(table, batch["cell"].to_numpy(), batch["n"].to_numpy())
         yield learn(table.reshape(len(classes), 2 * number))
 
-    return near_classes(pairs, classes, number).repartition(1).mapInPandas(run, schema).toPandas()
+    found = near_classes(pairs, classes, number).repartition(1).mapInPandas(run, schema).toPandas()
+    return found if len(found) else next(run(iter(())))  # a table without rows starts no task
 
 
 def transitions(near: np.ndarray, classes: np.ndarray, number: int) -> np.ndarray:
@@ -201,6 +202,21 @@ class Model:
     words: int
 
 
+def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """(word, n) of the words above some count, at most ``most`` of them, frequent ones first.
+
+    A histogram of logarithms finds that count, so no task passes on more than it has to.
+    """
+    level = F.floor(F.log2("n") * 8)
+    least, total = np.inf, 0
+    for found, number in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        total += number
+        if total > most:
+            break
+        least = found
+    return counts.where(level >= least).select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def fit(docs: DataFrame, words: int = WORDS, endings: int = ENDINGS, classes: int = CLASSES, head: int = HEAD, rounds: int = 10) -> tuple[Model, DataFrame]:
     """The model of all texts of ``docs`` (text), and the table (word, ending, n) of all their words; null counts as empty.
 
@@ -209,7 +225,7 @@ def fit(docs: DataFrame, words: int = WORDS, endings: int = ENDINGS, classes: in
     """
     counts = stored(word_counts(docs), "word-counts")
     tokens, distinct, texts = counts.agg(F.sum("n"), F.count(F.lit(1)), F.sum(F.when(F.col("word") == END, F.col("n")))).first()
-    frequent = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(max(words, head)).select("word", "n").toPandas()
+    frequent = most_frequent(counts.where(F.col("word") != END), head)
     own = np.append(END, frequent.word[:words])
     chosen = docs.sparkSession.createDataFrame(pd.DataFrame({"word": own}), "word long")
     by_ending = stored(counts.join(F.broadcast(chosen), "word", "left_anti").groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")), "endings")
