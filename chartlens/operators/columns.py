@@ -45,6 +45,9 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def segment(df: DataFrame, key: str, value, measure: str) -> DataFrame:
-    """The non-NULL measure of the rows whose key equals ``value``."""
-    return df.where((F.col(key) == F.lit(value)) & F.col(measure).isNotNull()).select(measure)
+def segment(df: DataFrame, key: str, value, measure: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The non-NULL measure of the rows whose key equals ``value``, behind the columns of ``keep``.
+
+    If the table is partitioned by ``key``, no other partition is opened.
+    """
+    return df.where((F.col(key) == F.lit(value)) & F.col(measure).isNotNull()).select(*keep, measure)

@@ -5,8 +5,8 @@ one trend. Requests are answered in bulk:
 
 * KPIs never touch rows per request. Chart rows are first reduced to a cube keyed by the only
   columns a filter can test (country, popularity, release date) holding additive partial
-  aggregates; requests are then matched against cube cells, so the per-request work follows
-  the cube, whose size is bounded by the value domains rather than the row count.
+  aggregates. Each market's cells become a table of running sums, from which a request
+  reads the corners of its ranges, so its work doesn't grow with the cube.
 * Previews need real rows. Rows are matched to requests with an equi-join on the market key
   (requests without a market list fan out over the distinct market keys), and the first n rows
   per request come from ``row_number() <= n``, which Spark plans with a partial per-partition
@@ -16,6 +16,8 @@ one trend. Requests are answered in bulk:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from chartlens.functions.columns import (finite, is_declining, is_growing, is_st
                                          round_half_even, strict_date)
 from chartlens.operators.lookup import bounded_broadcast
 from chartlens.operators.ordered import with_range_bucket
+from chartlens.session import written
 
 TRENDS = ("growing", "steady", "declining")
 #: Join key standing for the global chart (NULL market) in the market fan-out.
@@ -113,33 +116,108 @@ def _fan_out(parsed: DataFrame, market_keys: DataFrame) -> DataFrame:
                   .withColumn("_mkey", F.explode("_keys")).drop("_keys"))
 
 
+#: Where NULL lies on the popularity and release-date axes: behind every value.
+NULL_PLACE = 2 ** 40
+#: The value ranges of each trend, as disjoint rectangles (least and largest popularity, first and last release date).
+TREND_RANGES = {
+    "growing": [(71, NULL_PLACE - 1, "2023-01-01", None)],
+    "steady": [(30, 70, None, None)],
+    "declining": [(None, 29, None, None), (30, NULL_PLACE, None, "2021-12-31")],
+}
+
+
+def request_ranges(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with its filters as ranges: one row per request and rectangle of popularity and release date.
+
+    ``pop_from`` to ``pop_to`` and ``rel_from`` to ``rel_to`` are inclusive; release dates are days. A range that
+    a filter has narrowed leaves NULL out, as a comparison with NULL fails.
+    """
+    day = lambda text: F.unix_date(F.lit(text).cast("date")).cast("long") if text else F.lit(None).cast("long")
+    rectangle = lambda low, high, first, last: F.struct(
+        F.lit(low).cast("long").alias("low"), F.lit(high).cast("long").alias("high"), day(first).alias("first"), day(last).alias("last"))
+    whole = F.array(rectangle(None, None, None, None))
+    trend = F.coalesce(*[F.when(F.col("trend") == name, F.array(*[rectangle(*r) for r in ranges])) for name, ranges in TREND_RANGES.items()], whole)
+
+    def bounds(low: Column, high: Column, trend_low: Column, trend_high: Column, name: str) -> list[Column]:
+        known = F.when(low.isNotNull() | high.isNotNull(), F.lit(NULL_PLACE - 1))
+        by_trend = F.when(trend_high.isNotNull(), trend_high)
+        return [F.coalesce(F.greatest(low, trend_low), F.lit(-NULL_PLACE)).alias(f"{name}_from"),
+                F.least(F.coalesce(high, F.lit(NULL_PLACE)), F.coalesce(known, F.lit(NULL_PLACE)), F.coalesce(by_trend, F.lit(NULL_PLACE))).alias(f"{name}_to")]
+
+    days = lambda c: F.unix_date(c).cast("long")
+    # A trend that names only a first release date rules out unknown dates as well.
+    last = F.coalesce(F.col("t.last"), F.when(F.col("t.first").isNotNull(), F.lit(NULL_PLACE - 1)))
+    return parsed.withColumn("t", F.explode(trend)).select(
+        "request_id", "countries",
+        *bounds(F.col("pop_min").cast("long"), F.col("pop_max").cast("long"), F.col("t.low"), F.col("t.high"), "pop"),
+        *bounds(days("release_start"), days("release_end"), F.col("t.first"), last, "rel"))
+
+
+def range_sums(cells: DataFrame, ranges: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """(request_id, keys, measures): the sums of whole-number ``measures`` over the cells in each request's ranges.
+
+    The cells of one group (``keys``) become a table of running sums over popularity and release date. A request
+    reads the four corners of each of its rectangles there, however many cells lie between them. A group's
+    table is bounded by the number of popularity values and release dates, not by rows.
+    """
+    bounds = ["pop_from", "pop_to", "rel_from", "rel_to"]
+
+    def corners(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if not len(group) or not len(asked):
+            return pd.DataFrame(columns=["request_id", *keys, *measures], dtype=object)
+        pops, i = np.unique(group.popularity.to_numpy(), return_inverse=True)
+        days, j = np.unique(group.rel.to_numpy(), return_inverse=True)
+        low, high = np.searchsorted(pops, asked.pop_from), np.searchsorted(pops, asked.pop_to, "right")
+        first, last = np.searchsorted(days, asked.rel_from), np.searchsorted(days, asked.rel_to, "right")
+        high, last = np.maximum(low, high), np.maximum(first, last)
+        out = {"request_id": asked.request_id.to_numpy(), **{key: group[key].iloc[0] for key in keys}}
+        for name in measures:
+            sums = np.zeros((len(pops) + 1, len(days) + 1), np.int64)
+            np.add.at(sums, (i + 1, j + 1), group[name].to_numpy())
+            sums = sums.cumsum(axis=0).cumsum(axis=1)
+            out[name] = sums[high, last] - sums[low, last] - sums[high, first] + sums[low, first]
+        return pd.DataFrame(out)
+
+    place = lambda c: F.coalesce(c.cast("long"), F.lit(NULL_PLACE))
+    located = cells.select(*keys, place(F.col("popularity")).alias("popularity"), place(F.unix_date("rel")).alias("rel"), *measures)
+    types = dict(cells.dtypes)
+    schema = ", ".join(["request_id long", *[f"{key} {types[key]}" for key in keys], *[f"{m} long" for m in measures]])
+    found = (located.groupBy(*keys).cogroup(ranges.select(*keys, "request_id", *bounds).groupBy(*keys)).applyInPandas(corners, schema))
+    return found.groupBy("request_id", *keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def kpi_cube(chart: DataFrame) -> DataFrame:
-    """Chart rows reduced to additive partial aggregates per (country, popularity, release date)."""
-    e = finite(F.col("energy"))
-    d = finite(F.col("danceability"))
-    return (chart.select(F.col("country"), F.col("popularity"), release_date().alias("rel"),
-                         e.alias("e"), d.alias("d"))
-                 .groupBy("country", "popularity", "rel")
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("e_sum"), F.count("e").alias("e_n"),
-                      F.sum("d").alias("d_sum"), F.count("d").alias("d_n"))
-                 .withColumn("_mkey", _market_key(F.col("country"))))
+    """Chart rows reduced to additive partial aggregates per (country, popularity, release date).
+
+    Sums of features are kept in whole thousandths and, for what these leave, in billionths, so that differences
+    of running sums are exact.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for name in ("energy", "danceability"):
+        scaled = finite(F.col(name)) * 1000
+        whole = F.floor(F.round(scaled, 6))
+        aggs += [F.count(scaled).alias(f"{name}_n"), F.coalesce(F.sum(whole), F.lit(0)).alias(f"{name}_milli"),
+                 F.coalesce(F.sum(F.round((scaled - whole) * 1_000_000).cast("long")), F.lit(0)).alias(f"{name}_nano")]
+    return (chart.select("country", "popularity", release_date().alias("rel"), "energy", "danceability")
+                 .groupBy("country", "popularity", "rel").agg(*aggs).withColumn("_mkey", _market_key(F.col("country"))))
 
 
 def filtered_kpis(chart: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per request: matched rows, distinct markets, mean energy and danceability (3 decimals)."""
-    cube = kpi_cube(chart)
-    fan = _fan_out(parsed, cube.select("_mkey"))
-    matched = (fan.join(cube, "_mkey")
-                  .where(request_matches(F.col("popularity"), F.col("rel"), F.col("country"), True)))
-    agg = matched.groupBy("request_id").agg(
-        F.sum("n").alias("matched_rows"), F.count_distinct("country").alias("countries"),
-        F.try_divide(F.sum("e_sum"), F.sum("e_n")).alias("_e"), F.try_divide(F.sum("d_sum"), F.sum("d_n")).alias("_d"))
+    cube = written(kpi_cube(chart), "kpi-cube")  # small beside the chart table, and read more than once
+    measures = [c for c in cube.columns if c not in ("country", "popularity", "rel", "_mkey")]
+    sums = range_sums(cube, _fan_out(request_ranges(parsed), cube.select("_mkey")), ["_mkey"], measures)
+
+    def mean(name: str) -> Column:
+        total = F.sum(f"{name}_milli") + F.sum(f"{name}_nano") / 1_000_000
+        return F.coalesce(round_half_even(F.try_divide(total, F.sum(f"{name}_n")) / 1000, 3), F.lit(0.0))
+
+    agg = sums.where("n > 0").groupBy("request_id").agg(
+        F.sum("n").alias("matched_rows"), F.count(F.when(F.col("_mkey") != GLOBAL_KEY, 1)).alias("countries"),
+        mean("energy").alias("avg_energy"), mean("danceability").alias("avg_danceability"))
     return (parsed.select("request_id").join(agg, "request_id", "left")
-                  .select("request_id",
-                          F.coalesce("matched_rows", F.lit(0)).cast("bigint").alias("matched_rows"),
-                          F.coalesce("countries", F.lit(0)).cast("bigint").alias("countries"),
-                          F.coalesce(round_half_even(F.col("_e"), 3), F.lit(0.0)).alias("avg_energy"),
-                          F.coalesce(round_half_even(F.col("_d"), 3), F.lit(0.0)).alias("avg_danceability")))
+                  .select("request_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("matched_rows", "countries")],
+                          *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("avg_energy", "avg_danceability")]))
 
 
 #: Cell keys of the report cube: the columns a filter can test, plus the explicit flag.
@@ -153,7 +231,7 @@ def report_cells(chart: DataFrame, feats: list[str]) -> tuple[DataFrame, DataFra
     feature, the count of finite values, their min and max, and the sum and sum of squares of
     the value minus the feature's overall mean (``shifts``), which keeps the sums well
     conditioned. ``pair_cells`` holds per cell and feature pair (i < j) the pairwise-complete
-    count, sums, squares and cross products of the shifted values. Every aggregate adds up
+    count, range, sums, squares and cross products of the shifted values. Every aggregate adds up
     across cells, so a request's statistics are sums over the cells it matches, and the number
     of cells is bounded by the value domains of the keys, not by the row count.
     """
@@ -175,7 +253,8 @@ def report_cells(chart: DataFrame, feats: list[str]) -> tuple[DataFrame, DataFra
     pair_cells = (staged.select(*CELL_KEYS, F.inline(pairs))
                         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
                         .groupBy(*CELL_KEYS, "i", "j")
-                        .agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("x").alias("sx"),
+                        .agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("x").alias("x_min"), F.max("x").alias("x_max"),
+                             F.min("y").alias("y_min"), F.max("y").alias("y_max"), F.sum("x").alias("sx"),
                              F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
                              F.sum(F.col("y") * F.col("y")).alias("syy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
                         .withColumn("_mkey", _market_key(F.col("country"))))
@@ -216,8 +295,8 @@ def filtered_preview(chart: DataFrame, parsed: DataFrame, n: int = 1000,
                      buckets: int | None = None) -> DataFrame:
     """Per request, its first n matching rows by row_id plus the request's full match count.
 
-    Rows are cut into row_id ranges. A cube of (range, market, popularity, release date) counts
-    tells, per request, how many rows match in each range; a request only needs the ranges
+    Rows are cut into row_id ranges. Running sums over a cube of (range, market, popularity, release
+    date) counts tell, per request, how many rows match in each range; a request only needs the ranges
     up to the one where its running count reaches n. Rows are then joined to requests on
     (market key, range), so a broad request reads its first range or two instead of the whole
     table, and the total match count comes from the same cube.
@@ -225,11 +304,11 @@ def filtered_preview(chart: DataFrame, parsed: DataFrame, n: int = 1000,
     rows = with_range_bucket(
         chart.select(*cols, release_date().alias("rel")).withColumn("_mkey", _market_key(F.col("country"))),
         "row_id", buckets)
-    cube = (rows.groupBy("_bucket", "_mkey", "country", "popularity", "rel").agg(F.count(F.lit(1)).alias("_n")))
-    fan = _fan_out(parsed, rows.select("_mkey"))
-    per_range = (fan.join(cube, "_mkey")
-                    .where(request_matches(F.col("popularity"), F.col("rel"), F.col("country"), True))
-                    .groupBy("request_id", "_bucket").agg(F.sum("_n").alias("_m")))
+    cube = written(rows.groupBy("_bucket", "_mkey", "popularity", "rel").agg(F.count(F.lit(1)).alias("_n")), "preview-cube")
+    fan = _fan_out(parsed, cube.select("_mkey"))
+    ranges = _fan_out(request_ranges(parsed), cube.select("_mkey")).join(cube.select("_bucket", "_mkey").distinct(), "_mkey")
+    per_range = (range_sums(cube, ranges, ["_bucket", "_mkey"], ["_n"]).where("_n > 0")
+                 .groupBy("request_id", "_bucket").agg(F.sum("_n").alias("_m")))
     before = Window.partitionBy("request_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     needed = (per_range.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
                        .where(F.col("_before") < n).select("request_id", "_bucket"))

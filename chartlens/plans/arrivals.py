@@ -3,7 +3,7 @@
 Deliveries are Parquet files, or folders of them, named ``chart_entries*.parquet`` in the tables folder;
 each run picks up the files that arrived since the previous run. Table and progress lie in ``out_dir``, by
 default in a folder of the shared checkpoint folder that belongs to the job and its tables folder, so a
-later session goes on from there.
+later session goes on from there. When files that were read are gone or were written again, a job starts anew.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.session import job_path
+from chartlens.sources.deliveries import run_folder
 from chartlens.sources.tables import CHART_SCHEMA
 from chartlens.streaming.incremental import count_incrementally, current_rows, keep_current, load_incrementally
 
@@ -21,6 +22,7 @@ DELIVERIES = "chart_entries*.parquet"
 
 def _paths(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str) -> tuple[str, str]:
     base = os.path.join(out_dir, name) if out_dir else job_path(spark, name, tables_dir)
+    base = run_folder(spark, f"{tables_dir}/{DELIVERIES}", base)
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 

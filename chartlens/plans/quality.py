@@ -13,7 +13,7 @@ from chartlens.operators.lookup import bounded_broadcast
 from chartlens.plans.ingest import output_path
 from chartlens.plans.sqlparts import rel_sql, trim_sql
 from chartlens.session import written
-from chartlens.sources.feed import parse_feed_lines
+from chartlens.sources.feed import conversion_failures, parse_feed_lines
 from chartlens.sources.tables import CHART_SCHEMA, chart_entries, chart_lines, country_names
 
 #: What tells deliveries of the same content apart.
@@ -90,14 +90,17 @@ def chart_entry_validation(spark: SparkSession, tables_dir: str, out_dir: str |
 def feed_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per delivered file, how many lines are new to the chart table, repeated, changed or unusable.
 
-    The new and changed rows are written as the set still to load. The chart table is reduced to the ranks
-    of each track, market and day that the files name, so a line never meets more than one row.
+    The new and changed rows are written as the set still to load. Of the chart table, only
+    entries that the files name are grouped, to one row for each track, market and day.
     """
     lines = chart_lines(spark, tables_dir)
     rows, quarantine = parse_feed_lines(lines)
     key = ["track_id", "country", "snapshot_date"]
     rows = written(rows, "feed-rows")
-    known = (chart_entries(spark, tables_dir).groupBy(*[F.col(c).alias(f"_{c}") for c in key])
+    named = bounded_broadcast(rows.select(*[F.col(c).alias(f"_{c}") for c in key]).distinct())
+    chart = chart_entries(spark, tables_dir)
+    mentioned = chart.join(named, reduce(Column.__and__, [chart[c].eqNullSafe(named[f"_{c}"]) for c in key]), "left_semi")
+    known = (mentioned.groupBy(*[F.col(c).alias(f"_{c}") for c in key])
              .agg(F.collect_set("daily_rank").alias("_ranks")))
     same = reduce(Column.__and__, [rows[c].eqNullSafe(known[f"_{c}"]) for c in key])
     incomplete = F.col("track_id").isNull() | F.col("snapshot_date").isNull() | F.col("daily_rank").isNull()
@@ -112,6 +115,11 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str | Non
             .agg(F.count("state").alias("data_lines"), *[F.count_if(F.col("state") == name).alias(name) for name in states]))
 
 
+def feed_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file and column that isn't text, how many values can't be read as the column's type, with an example."""
+    return conversion_failures(chart_lines(spark, tables_dir))
+
+
 REDELIVERED_ROWS_SQL = f"""
 WITH numbered AS (
   SELECT source_file, row_number() OVER (PARTITION BY {", ".join(f.name for f in CHART_SCHEMA.fields if f.name not in DELIVERY)} ORDER BY loaded_at, row_id) AS copy

@@ -131,14 +131,15 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     names = F.array(*[F.lit(c) for c in feats])
     mom = (flt.matched_cells(pair_cells, parsed).groupBy("request_id", "i", "j")
-              .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
+              .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                   ((F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))).alias("varies")))
     n = F.col("n")
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     edges = (mom.select("request_id", F.element_at(names, F.col("i") + 1).alias("f1"),
                         F.element_at(names, F.col("j") + 1).alias("f2"),
-                        F.when((n >= 2) & (cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy)).alias("r"))
+                        F.when(F.col("varies") & (cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy)).alias("r"))
                 .where(F.abs("r") >= 0.3))
     edges = _top_per_request(edges, [F.desc(F.abs("r")), F.asc("f1"), F.asc("f2")], 15).withColumn(
         "correlation", round_half_even(F.col("r"), 3)).withColumn(

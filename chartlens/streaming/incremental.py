@@ -97,8 +97,15 @@ def keep_current(spark: SparkSession, source_dir: str, table_path: str, checkpoi
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.select("newest", "deliveries").write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
-    query = (newest.writeStream.outputMode("update").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    # There is a row of state for every key ever seen: it belongs on disk, not in the executors' heap.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (newest.writeStream.outputMode("update").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(provider, before)
     query.awaitTermination()
 
 

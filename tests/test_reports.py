@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from chartlens.operators import filters as flt
 from chartlens.plans import calendar, markets, reports, selection
@@ -94,3 +95,17 @@ def test_filtered_report_cell_sections_match_brute_force_over_rows(spark, odd):
         counts = months.dt.strftime("%Y-%m").value_counts().sort_index(ascending=False).head(24)
         for month, n in counts.items():
             assert mine[("recent_release_months", month, "rows")] == n
+
+
+def test_features_that_never_vary_have_no_correlation(spark, sf001, tmp_path):
+    """One made-up chart table with a single track per market, repeated on several days."""
+    chart = spark.read.parquet(f"{sf001}/chart_entries.parquet")
+    one = chart.where("country is not null").groupBy("country").agg(F.min("track_id").alias("track_id"))
+    first = chart.join(one, ["country", "track_id"]).groupBy("country", "track_id").agg(*[F.first(c).alias(c) for c in chart.columns if c not in ("country", "track_id")])
+    copies = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(7)))).drop("copy").select(chart.columns)
+    copies.write.parquet(f"{tmp_path}/chart_entries.parquet")
+    spark.read.parquet(f"{sf001}/country_names.parquet").write.parquet(f"{tmp_path}/country_names.parquet")
+    rows = [(i, f"country={r.country}") for i, r in enumerate(one.collect())]
+    spark.createDataFrame(rows, "request_id long, query string").withColumn("requested_at", F.current_timestamp()).write.parquet(f"{tmp_path}/filter_requests.parquet")
+    report = reports.filtered_report(spark, str(tmp_path))
+    assert report.where("section = 'correlation_network'").count() == 0 and report.count() > 0

@@ -167,3 +167,19 @@ def test_release_forward_fill_job(spark, odd):
     got = dashboard.release_date_forward_fill(spark, odd, buckets=5).toPandas().sort_values("row_id")
     expect = got.parsed.ffill()
     assert got.release_date.fillna(date(1, 1, 1)).tolist() == expect.fillna(date(1, 1, 1)).tolist()
+
+
+def test_range_sums_read_the_same_as_a_scan(spark):
+    """The cells and ranges are made up for the test."""
+    rng = np.random.default_rng(1)
+    cells = pd.DataFrame({"_mkey": rng.choice(["a", "b"], 300), "popularity": rng.integers(0, 12, 300), "rel": rng.integers(0, 30, 300), "n": rng.integers(1, 9, 300)})
+    cells.loc[::7, "popularity"] = None
+    edges = np.sort(rng.integers(-2, 32, (60, 4)).reshape(60, 2, 2), axis=2).reshape(60, 4)
+    asked = pd.DataFrame(edges, columns=["pop_from", "pop_to", "rel_from", "rel_to"]).assign(request_id=range(60), _mkey="a")
+    table = spark.createDataFrame([(r.market, None if pd.isna(r.popularity) else int(r.popularity), int(r.rel), int(r.n)) for r in cells.rename(columns={"_mkey": "market"}).itertuples()],
+                                  "_mkey string, popularity long, day int, n long")
+    table = table.selectExpr("_mkey", "popularity", "date_from_unix_date(day) rel", "n")
+    got = {r.request_id: r.n for r in flt.range_sums(table, spark.createDataFrame(asked), ["_mkey"], ["n"]).collect()}
+    for r in asked.itertuples():
+        part = cells[(cells._mkey == "a") & cells.popularity.between(r.pop_from, r.pop_to) & cells.rel.between(r.rel_from, r.rel_to)]
+        assert got[r.request_id] == part.n.sum()
