@@ -10,6 +10,7 @@ trees are reproducible.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,17 +18,34 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.sources.saved import appended
+
 #: Rows of one training partition, and the fewest partitions. The count follows from the rows alone, so
 #: the same data has the same row order, and the same trees, on every cluster.
 ROWS_PER_PARTITION, FEWEST_PARTITIONS = 50_000, 8
-#: Split-statistics memory per tree-growing pass and node-id caching. More memory lets one pass
-#: over the data split more nodes at once; cached node ids spare re-walking every tree per pass.
-#: Neither changes the fitted trees, only how many passes it takes to grow them.
-FOREST_PASS_MEMORY_MB = 1024
-FOREST_TUNING = dict(maxMemoryInMB=FOREST_PASS_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10)
+#: Most split-statistics memory of one tree-growing pass.
+MOST_PASS_MEMORY_MB = 1024
+
+
+def megabytes(size: str) -> int:
+    """A memory setting such as ``3g`` or ``1800m`` in megabytes; a bare number counts megabytes."""
+    number, unit = re.fullmatch(r"([0-9]+)\s*([kmgt]?)b?", size.strip().lower()).groups()
+    return int(int(number) * {"k": 1 / 1024, "": 1, "m": 1, "g": 1024, "t": 1024 ** 2}[unit])
+
+
+def forest_tuning(spark: SparkSession) -> dict:
+    """Settings that grow the same trees in as few passes over the data as the executors' memory allows.
+
+    Every running task may hold the split statistics of one pass and a merged copy, and all tasks of an executor share
+    its heap; so a pass gets a fifth of a core's share. Cached node ids spare walking all trees again in each pass.
+    """
+    local = spark.sparkContext.master.startswith("local")
+    heap = megabytes(spark.conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    cores = spark.sparkContext.defaultParallelism if local else int(spark.conf.get("spark.executor.cores", "4"))
+    return dict(maxMemoryInMB=max(16, min(MOST_PASS_MEMORY_MB, heap // (5 * cores))), cacheNodeIds=True, checkpointInterval=10)
 
 
 def stable_order(df: DataFrame, key: str) -> DataFrame:
@@ -134,7 +152,7 @@ def forest_regressor_fit(train: DataFrame, features: Sequence[str], label: str,
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"),
               RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                     numTrees=trees, maxDepth=depth, subsamplingRate=subsample, seed=seed,
-                                    featureSubsetStrategy="all", maxBins=bins, **FOREST_TUNING)]
+                                    featureSubsetStrategy="all", maxBins=bins, **forest_tuning(train.sparkSession))]
     return Pipeline(stages=stages).fit(train)
 
 
@@ -145,6 +163,27 @@ def importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str
     return [(f, float(v) / total) for f, v in zip(features, imp)]
 
 
+def grown_importances(train: DataFrame, features: Sequence[str], label: str, trees: int, depth: int, folder: str,
+                      group: int = 10, seed: int = 42) -> list[tuple[str, float]]:
+    """Normalised importances of a forest regressor that is grown ``group`` trees at a time.
+
+    The importances of every finished group are written under ``folder``, and a run that was stopped goes on with the
+    first group that isn't there; the folder must belong to this table and these parameters. A forest's importances
+    are the mean over its trees, so groups add up to the whole forest, while memory holds one group.
+    """
+    spark, schema = train.sparkSession, "start int, feature string, importance double"
+    grown: dict[int, dict[str, float]] = {}
+    for row in appended(spark, folder, schema).collect():
+        grown.setdefault(row.start, {})[row.feature] = row.importance
+    for start in range(0, trees, group):
+        if start not in grown:
+            model = forest_regressor_fit(train, features, label, min(group, trees - start), depth, seed=seed + start)
+            grown[start] = dict(importances(model, features))
+            rows = [(start, feature, value) for feature, value in grown[start].items()]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+    return [(feature, sum(min(group, trees - start) * found[feature] for start, found in grown.items()) / trees) for feature in features]
+
+
 def forest_classifier_pipeline(transform_sql: str, features: Sequence[str], label: str, trees: int = 100,
                                depth: int = 30, seed: int = 42, bins: int = 32) -> Pipeline:
     """Frozen feature transform, assembler and random-forest classifier in one pipeline."""
@@ -153,7 +192,7 @@ def forest_classifier_pipeline(transform_sql: str, features: Sequence[str], labe
         VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
         RandomForestClassifier(featuresCol="features", labelCol=label, predictionCol="prediction",
                                probabilityCol="probability", rawPredictionCol="raw", numTrees=trees,
-                               maxDepth=depth, seed=seed, maxBins=bins, **FOREST_TUNING)])
+                               maxDepth=depth, seed=seed, maxBins=bins, **forest_tuning(SparkSession.active()))])
 
 
 def class1_probability(col: str = "probability"):

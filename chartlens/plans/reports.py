@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.columns import finite, release_date, round_half_even
 from chartlens.operators import filters as flt
+from chartlens.operators.clean import preprocess
 from chartlens.operators.correlation import pair_moments
 from chartlens.operators.lookup import with_country_name
 from chartlens.operators.quantiles import exact_median
 from chartlens.plans import artists, calendar, dashboard, flag_tests, ingest, markets, profile, samples, selection
 from chartlens.session import job_path
+from chartlens.sources.saved import appended
 from chartlens.sources.tables import chart_entries, country_names, filter_requests
 
 REPORT_COLUMNS = ["section", "label", "metric", "value"]
@@ -184,29 +186,40 @@ BATCH_ANALYSES = [
 ]
 
 
+JOURNAL = "analysis string, fingerprint string, path string, rows bigint, finished_at timestamp"
+
+
+def finished_analyses(spark: SparkSession, journal: str, fingerprint: str) -> dict[str, tuple[str, int]]:
+    """(path, rows) of each analysis whose latest result was made of the data with this fingerprint."""
+    latest = appended(spark, journal, JOURNAL).groupBy("analysis").agg(F.max_by(F.struct("fingerprint", "path", "rows"), "finished_at").alias("last"))
+    return {r.analysis: (r.path, r["rows"]) for r in latest.select("analysis", "last.*").where(F.col("fingerprint") == fingerprint).collect()}
+
+
 def batch_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        skip_unchanged: bool = True) -> DataFrame:
     """Clean, profile, time, market, audio, selection, model, artist and flag analyses, each
     written as a Parquet table under ``out_dir``; returns the manifest (analysis, path, rows).
 
-    The chart table's fingerprint is recorded after a full run; when it is unchanged and the
-    previous manifest has every analysis, they are skipped and that manifest is returned.
+    A journal records every analysis when it has ended, with the fingerprint of the chart table. A later run
+    over the same data runs only what the journal lacks, so a failure costs no more than the analysis it stopped.
     """
     out = out_dir or job_path(spark, "batch-analysis", tables_dir)
-    manifest_path, record_path = os.path.join(out, "_manifest"), os.path.join(out, "_fingerprint")
-    current = ingest.fingerprint(chart_entries(spark, tables_dir))
-    if skip_unchanged and ingest.unchanged_since(spark, current, record_path):
-        previous = spark.read.parquet(manifest_path)
-        if {name for name, _ in BATCH_ANALYSES} <= {r.analysis for r in previous.select("analysis").collect()}:
-            return previous
-    rows = []
-    cleaned = ingest.preprocess_chart_entries(spark, tables_dir, out)
-    rows.append(("chart_clean", os.path.join(out, "chart_clean"), cleaned.count()))
-    for name, job in BATCH_ANALYSES:
+    manifest_path, journal = os.path.join(out, "_manifest"), os.path.join(out, "_journal")
+    fingerprint = ingest.dataset_fingerprint(spark, tables_dir).first()["fingerprint"]
+    done = finished_analyses(spark, journal, fingerprint) if skip_unchanged else {}
+
+    def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return preprocess(chart_entries(spark, tables_dir))
+
+    analyses = [("chart_clean", clean), *BATCH_ANALYSES]
+    waiting = [(name, job) for name, job in analyses if name not in done]
+    for name, job in waiting:
         path = os.path.join(out, name)
         job(spark, tables_dir).write.mode("overwrite").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
-    manifest = spark.createDataFrame(rows, "analysis string, path string, rows bigint")
-    manifest.coalesce(1).write.mode("overwrite").parquet(manifest_path)
-    ingest.record_fingerprint(current, record_path)
+        done[name] = path, spark.read.parquet(path).count()
+        entry = spark.createDataFrame([(name, fingerprint, *done[name])], "analysis string, fingerprint string, path string, rows bigint")
+        entry.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(journal)
+    if waiting:
+        rows = [(name, *done[name]) for name, _ in analyses]
+        spark.createDataFrame(rows, "analysis string, path string, rows bigint").coalesce(1).write.mode("overwrite").parquet(manifest_path)
     return spark.read.parquet(manifest_path)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.sources.saved import appended
+
 FILE = ["path", "modificationTime", "length"]
 
 
@@ -20,15 +21,8 @@ def run_folder(spark: SparkSession, pattern: str, base: str) -> str:
     The files that each folder has seen are recorded. New files leave the folder as it is. If a file that was seen is
     gone or has changed, what was made of it can't be taken back, so a new folder is begun; the old one stays.
     """
-    record = f"{base}/files"
-    now = file_list(spark, pattern)
-    try:
-        seen = spark.read.parquet(record)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        now.withColumn("run", F.lit(0)).write.parquet(record)
-        return f"{base}/run-0"
+    record, now = f"{base}/files", file_list(spark, pattern)
+    seen = appended(spark, record, "path string, modificationTime timestamp, length long, run int")
     run = seen.agg(F.max("run")).first()[0] or 0
     known = seen.where(F.col("run") == run)
     if known.join(now, FILE, "left_anti").limit(1).count():

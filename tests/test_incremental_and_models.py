@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chartlens.operators import models as ml
 from chartlens.operators import temporal
 from chartlens.plans import ingest, selection, tracks
 from chartlens.sources.tables import chart_entries
@@ -109,3 +110,30 @@ def test_feature_transform_uses_training_statistics(spark, sf001):
     assert train.popularity_z.std(ddof=0) == pytest.approx(1.0, abs=1e-9)
     assert train.release_year_scaled.min() == pytest.approx(0.0) and train.release_year_scaled.max() == pytest.approx(1.0)
     assert train.energy_loudness_pc.mean() == pytest.approx(0.0, abs=1e-9)
+
+
+def test_a_forest_grows_in_groups_and_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    """Made-up rows: the label follows ``a``, a little ``b``, and never ``c``."""
+    rng = np.random.default_rng(5)
+    x = rng.random((800, 3))
+    train = spark.createDataFrame([(float(a), float(b), float(c), float(10 * a + b)) for a, b, c in x], "a double, b double, c double, y double").persist()
+    fits, fit = [], ml.forest_regressor_fit
+
+    def stopping(*args, **kwargs):
+        fits.append(kwargs["seed"])
+        if len(fits) == 2:
+            raise RuntimeError("made up for the test")
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(ml, "forest_regressor_fit", stopping)
+    grow = lambda: dict(ml.grown_importances(train, ["a", "b", "c"], "y", 7, 5, str(tmp_path / "forest"), group=3))
+    with pytest.raises(RuntimeError):
+        grow()
+    found = grow()
+    assert fits == [42, 45, 45, 48] and found == grow() and len(fits) == 4
+    assert sum(found.values()) == pytest.approx(1) and found["a"] > 0.9 and found["a"] > found["b"] > found["c"]
+
+
+def test_forest_memory_follows_heap_and_cores(spark):
+    assert [ml.megabytes(x) for x in ("3g", "1800m", "512", "2048k", "1T")] == [3072, 1800, 512, 2, 1048576]
+    assert 16 <= ml.forest_tuning(spark)["maxMemoryInMB"] <= ml.MOST_PASS_MEMORY_MB

@@ -109,3 +109,21 @@ def test_features_that_never_vary_have_no_correlation(spark, sf001, tmp_path):
     spark.createDataFrame(rows, "request_id long, query string").withColumn("requested_at", F.current_timestamp()).write.parquet(f"{tmp_path}/filter_requests.parquet")
     report = reports.filtered_report(spark, str(tmp_path))
     assert report.where("section = 'correlation_network'").count() == 0 and report.count() > 0
+
+
+def test_a_failed_batch_run_goes_on_where_it_stopped(spark, odd, tmp_path, monkeypatch):
+    calls = []
+
+    def job(name, fails=False):
+        def run(spark_, tables):
+            calls.append(name)
+            if fails and calls.count(name) == 1:
+                raise RuntimeError("made up for the test")
+            return spark_.range(3)
+        return name, run
+
+    monkeypatch.setattr(reports, "BATCH_ANALYSES", [job("a"), job("b", fails=True), job("c")])
+    with pytest.raises(RuntimeError):
+        reports.batch_analysis_run(spark, odd, str(tmp_path))
+    assert reports.batch_analysis_run(spark, odd, str(tmp_path)).count() == 4 and calls == ["a", "b", "b", "c"]
+    assert reports.batch_analysis_run(spark, odd, str(tmp_path), skip_unchanged=False).count() == 4 and calls[4:] == ["a", "b", "c"]
