@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,22 +21,48 @@ LETTERS = re.compile(r"[^\W\d_]+")
 SIZES = (4, 3, 2, 1)
 
 
+#: Part of a gram's frequency in a language that comes from all languages, so that none has a frequency of zero.
+COMMON = 0.1
+
+
+class Grams:
+    """Log frequencies by language of all grams of one size, less what a gram has in common in all languages.
+
+    A language that lacks a gram has 0, so only the others are kept: those of gram i from ``edge[i]`` on.
+    """
+
+    def __init__(self, counts: pd.DataFrame, languages: int):
+        gram, lang, n = (counts[c].to_numpy() for c in ("gram", "lang", "n"))
+        share = n / np.bincount(lang, n, languages)[lang]
+        order = np.lexsort((lang, gram))
+        self.names, first, at = np.unique(gram[order], return_index=True, return_inverse=True)
+        self.edge, self.lang = np.append(first, len(order)), lang[order].astype(np.int32)
+        common = np.bincount(at, share[order]) / languages
+        self.gain = np.log1p((1 - COMMON) / COMMON * share[order] / common[at]).astype(np.float32)
+
+    def find(self, gram: str) -> int:
+        """The number of a gram, -1 if no training text has it."""
+        name = hash_of(gram)
+        at = int(np.searchsorted(self.names, name))
+        return at if at < len(self.names) and self.names[at] == name else -1
+
+    def add(self, at: int, scores: np.ndarray) -> None:
+        scores[self.lang[self.edge[at]:self.edge[at + 1]]] += self.gain[self.edge[at]:self.edge[at + 1]]
+
+
+def hash_of(gram: str) -> int:
+    """The gram's hash as Spark's ``xxhash64`` gives it."""
+    value = xxhash.xxh64_intdigest(gram.encode(), 42)
+    return value - (1 << 64) if value >> 63 else value
+
+
 @dataclass
 class Model:
-    """Languages, and the log frequency in each of them of words and, by size, of character n-grams."""
+    """Languages, and what is known of words and, by size, of character n-grams."""
 
     languages: list[str]
-    words: dict[str, int]
-    grams: dict[int, dict[str, int]]
-    scores: np.ndarray
-
-
-def most_frequent(counts: DataFrame, keep: int) -> pd.DataFrame:
-    """``keep`` grams of (gram, lang, n), each with its counts by language: every language's most frequent, in turn."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    by_gram = counts.withColumn("place", place).groupBy("gram").agg(
-        F.min("place").alias("best"), F.sum("n").alias("total"), F.collect_list("lang").alias("langs"), F.collect_list("n").alias("counts"))
-    return by_gram.orderBy("best", F.desc("total"), "gram").limit(keep).toPandas()
+    words: Grams
+    grams: dict[int, Grams]
 
 
 def shares(sizes: dict[str, int], rows: int) -> dict[str, int]:
@@ -61,12 +88,11 @@ def sample(docs: DataFrame, rows: int) -> DataFrame:
     return few.withColumn("place", place).where(F.col("place") <= by_lang(dealt)).select("lang", "text")
 
 
-def fit(docs: DataFrame, rows: int = 8_000, words: int = 60_000, grams: int = 20_000) -> Model:
+def fit(docs: DataFrame, rows: int = 8_000) -> Model:
     """Learn from at most ``rows`` of the documents (doc_id, text, lang); rows without lang are left out.
 
-    The model keeps the ``words`` most frequent words and the ``grams`` most frequent n-grams of each
-    size, which bounds what reaches the driver and the tasks. Both are shared out among the languages, so
-    that a rare one is learned beside a dominant one. The number of languages is taken to be small.
+    The rows are shared out among the languages, so that a rare one is learned beside a dominant one, and the model
+    keeps every word and n-gram that they hold.
     """
     # Chosen rows lie together by language; counting them is work for all cores.
     train = sample(docs.where(F.col("lang").isNotNull()), rows).repartition(docs.sparkSession.sparkContext.defaultParallelism)
@@ -81,50 +107,53 @@ def fit(docs: DataFrame, rows: int = 8_000, words: int = 60_000, grams: int = 20
 
     counted = (train.mapInPandas(count, "gram string, lang string, n long")
                .groupBy("gram", "lang").agg(F.sum("n").alias("n")).persist())
+    languages = sorted(r.lang for r in counted.select("lang").distinct().collect())
+    number = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")) - 1
+
+    def grams(table: DataFrame) -> Grams:
+        return Grams(table.groupBy(F.xxhash64("gram").alias("gram"), number.alias("lang")).agg(F.sum("n").alias("n")).toPandas().astype("int64"), len(languages))
+
     edged = counted.withColumn("gram", F.concat(F.lit(" "), "gram", F.lit(" ")))
-    tables = {0: most_frequent(counted, words)}
-    for size in SIZES:
-        cut = F.transform(F.sequence(F.lit(1), F.length("gram") - size + 1), lambda i: F.substring("gram", i, F.lit(size)))
-        tables[size] = most_frequent(edged.select("lang", "n", F.explode(cut).alias("gram"))
-                                     .groupBy("gram", "lang").agg(F.sum("n").alias("n")), grams)
+    cut = lambda size: F.transform(F.sequence(F.lit(1), F.length("gram") - size + 1), lambda i: F.substring("gram", i, F.lit(size)))
+    model = Model(languages, grams(counted), {size: grams(edged.select("lang", "n", F.explode(cut(size)).alias("gram"))) for size in SIZES})
     counted.unpersist()
-    languages = sorted({lang for langs in tables[0].langs for lang in langs})
-    place, scores, at = {lang: i for i, lang in enumerate(languages)}, [np.zeros((1, len(languages)))], {}
-    for size, table in tables.items():
-        n = np.full((len(table), len(languages)), 0.5)
-        for i, (langs, counts) in enumerate(zip(table.langs, table["counts"])):
-            n[i, [place[x] for x in langs]] += counts
-        first = sum(map(len, scores))
-        at[size] = {gram: first + i for i, gram in enumerate(table.gram)}
-        scores.append(np.log(n / n.sum(axis=0)))
-    return Model(languages, at.pop(0), at, np.concatenate(scores))
+    return model
 
 
 class WordScores(dict):
-    """Row number of each word's scores by language; words are scored when first met, up to ``limit`` new ones."""
-
-    limit = 200_000
+    """Row number of each word's scores by language; words are scored when first met, as many as fit the table."""
 
     def __init__(self, model: Model):
-        super().__init__(model.words)
-        self.model, self.table, self.used = model, np.vstack([model.scores, np.zeros((self.limit + 1, len(model.languages)))]), len(model.scores)
+        super().__init__()
+        most = max(20_000, min(200_000, 20_000_000 // max(1, len(model.languages))))
+        self.model, self.table, self.used = model, np.zeros((most, len(model.languages)), np.float32), 0
+        self.grams = {size: dict(zip(known.names.tolist(), range(len(known.names)))) for size, known in model.grams.items()}
+
+    def make_room(self, words: int) -> None:
+        """Forget all words if the table may be too small for this many more."""
+        if self.used + words > len(self.table):
+            self.clear()
+            self.used = 0
 
     def __missing__(self, word: str) -> int:
-        if self.used == len(self.table) - 1:  # full: forget the unseen words, not the model's
-            self.clear()
-            self.update(self.model.words)
-            self.used = len(self.model.scores)
-        self.table[self.used] = self.unseen(f" {word} ")
+        scores = self.table[self.used]
+        scores[:] = 0
+        if (at := self.model.words.find(word)) >= 0:
+            self.model.words.add(at, scores)
+        else:
+            self.back_off(f" {word} ", scores)
         self[word] = self.used
         self.used += 1
         return self.used - 1
 
-    def unseen(self, word: str) -> np.ndarray:
+    def back_off(self, word: str, scores: np.ndarray) -> None:
         for size in SIZES:
-            known = self.model.grams[size]
-            if found := [known[g] for i in range(len(word) - size + 1) if (g := word[i:i + size]) in known]:
-                return self.model.scores[found].mean(axis=0)
-        return self.model.scores[0]
+            known = self.grams[size]
+            if found := [known[g] for i in range(len(word) - size + 1) if (g := hash_of(word[i:i + size])) in known]:
+                for at in found:
+                    self.model.grams[size].add(at, scores)
+                scores /= len(found)
+                return
 
 
 def score_text(text: str | None, words: WordScores) -> tuple[str, float]:
@@ -132,13 +161,10 @@ def score_text(text: str | None, words: WordScores) -> tuple[str, float]:
     if not text or not words.model.languages or not any(map(str.isalpha, text)):
         return "und", 0.0
     total, found = np.zeros(len(words.model.languages)), LETTERS.findall(text.lower())
-    for at in range(0, len(found), 10_000):  # fewer than the table has room for, so no row is reused within a block
+    for at in range(0, len(found), 10_000):  # fewer than the table has room for
         part = found[at:at + 10_000]
-        if words.used + len(part) >= len(words.table):
-            words.clear()
-            words.update(words.model.words)
-            words.used = len(words.model.scores)
-        total += words.table[np.fromiter(map(words.__getitem__, part), np.int64, len(part))].sum(axis=0)
+        words.make_room(len(part))
+        total += words.table[np.fromiter(map(words.__getitem__, part), np.int64, len(part))].sum(axis=0, dtype=float)
     likely = np.exp((total - total.max()) / max(1, len(found)) ** 0.5)
     return words.model.languages[int(total.argmax())], float(likely.max() / likely.sum())
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+#: White space as the split pattern knows it. Its matcher can't take back a run of about a million.
+LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
+
+
+def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text. A very long run of white space is cut as the split pattern cuts it: before its last character,
+    unless the text ends with it."""
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+        end = space.end() - (space.end() < len(text))
+        ids += coder.encode(text[at:space.start()], allowed_special="all") + coder._encode_single_piece(text[space.start():end])
+        at = end
+    return ids + coder.encode(text[at:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids): the token ids of every text, ``end_id`` last.
 
@@ -46,7 +62,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = np.array([*coder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(coder, text or ""), end_id], "<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 rows += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])

@@ -102,6 +102,15 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.packed_documents(documents(spark, []), capacity=64).count() == 0
 
 
+def test_very_long_white_space_has_the_ids_of_the_other_library():
+    folder = os.environ["TOKENIZER_DIR"]
+    other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    ranks_ = packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    coder = packing.tiktoken.Encoding("test", pat_str=packing.SPLIT, mergeable_ranks=ranks_, special_tokens={packing.END_OF_TEXT: len(ranks_)})
+    for text in ("a" + " " * 2_000_000 + "b  c", "x\u00a0" + " " * 150_000 + "\n\ty" + "\n" * 120_000 + "z", " " * 130_000, "\x1c" + "\t" * 110_000 + "\x1c!"):
+        assert packing.encode(coder, text) == other.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_come_close_to_the_bound():
     rng = np.random.default_rng(4)
     counts = np.bincount(np.clip(rng.lognormal(6, 1, 20_000), 1, 2048).astype(int), minlength=2049)
@@ -166,14 +175,38 @@ def test_a_rare_language_is_learned_beside_a_dominant_one(spark):
     rare = ["".join(rng.choices("opqrstuv", k=6)) for _ in range(20)]
     texts = [" ".join(rng.choices(common, k=20)) for _ in range(3000)] + [" ".join(rng.choices(rare, k=20)) for _ in range(6)]
     docs = documents(spark, texts, lang=["common"] * 3000 + ["rare"] * 6)
-    model = languages.fit(docs, rows=100, words=60, grams=60)
-    assert model.languages == ["common", "rare"] and set(rare) <= set(model.words) and len(model.words) == 60
+    model = languages.fit(docs, rows=100)
+    assert model.languages == ["common", "rare"] and all(model.words.find(word) >= 0 for word in rare)
     assert languages.score_text(" ".join(rare), languages.WordScores(model))[0] == "rare"
     assert languages.score_text(" ".join(common[:20]), languages.WordScores(model))[0] == "common"
     assert languages.sample(docs, 100).count() == 100
     assert languages.shares({"a": 3, "b": 1000, "c": 50}, 100) == {"a": 3, "c": 48, "b": 49}
 
 
+def test_a_hundred_languages_keep_all_their_words(spark):
+    """Each made-up language has words of its own, and 12 that it shares with all others."""
+    rng = random.Random(15)
+    shared = ["".join(rng.choices("aeiou", k=3)) for _ in range(12)]
+    own = {f"l{i:02}": ["".join(rng.choices("bcdfghklmnprstvw", k=2)) + rng.choice("aeiou") + f"{chr(0x3b1 + i % 24)}{chr(0x430 + i // 4)}" for _ in range(40)] for i in range(100)}
+    rows = [(lang, " ".join(rng.choices(own[lang], k=8) + rng.choices(shared, k=8))) for lang in own for _ in range(12)]
+    docs = documents(spark, [text for _, text in rows], lang=[lang for lang, _ in rows])
+    model = languages.fit(docs, rows=900)
+    chosen = languages.sample(docs, 900).collect()
+    assert {row.lang for row in chosen} == set(own) and all(model.words.find(word) >= 0 for row in chosen for word in row.text.split())
+    scores = languages.WordScores(model)
+    assert all(languages.score_text(" ".join(rng.choices(own[lang], k=5)), scores)[0] == lang for lang in own)
+
+
+def test_scores_match_plain_log_frequencies(spark):
+    """A known word counts by its mixed log frequency; one that is unknown by the mean of its longest known n-grams."""
+    docs = documents(spark, ["aba aba cd", "aba ef ef ef"], lang=["x", "y"])
+    scores = languages.WordScores(languages.fit(docs))
+    mixed = lambda own, other: np.log(0.9 * own + 0.1 * (own + other) / 2) - np.log(0.1 * (own + other) / 2)
+    assert scores.table[scores["aba"]] == pytest.approx([mixed(2 / 3, 1 / 4), mixed(1 / 4, 2 / 3)], rel=1e-5)
+    assert scores.table[scores["cd"]] == pytest.approx([mixed(1 / 3, 0), 0], rel=1e-5)
+    assert scores.table[scores["xef"]] == pytest.approx([0, mixed(1, 0)], rel=1e-5)  # its only known trigram is "ef "
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5):
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [s for s in sizes if s is None]
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
