@@ -2,7 +2,8 @@
 
 A vector is represented by its nearest pivots in order. Each page keeps inverted files: for every pivot the
 rows that have it among their nearest, with its place. A query reads the files of its own nearest pivots,
-ranks the page by the footrule distance of the two orders, and computes inner products for the best part.
+ranks the page by the footrule distance of the two orders, weighed by the rows' lengths, and computes inner products
+for the best part.
 """
 
 from __future__ import annotations
@@ -59,10 +60,13 @@ def near_vectors(rows: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS
     def search(ids, vectors, own, queries):
         fitting = np.array([v for v in sample if len(v) == vectors.shape[1]] or vectors[:1])
         orders = [pivot_order(unit(x), unit(fitting), nearest) for x in (vectors, queries)]
+        # An inner product grows with a row's length, which the order of its pivots doesn't show.
+        length = np.linalg.norm(vectors, axis=1)
+        length = np.rint(length / length.max() * 2 ** 20).astype(np.int64)
         keep, found = min(len(ids), max(k + 1, int(share * len(ids)))), []
         for at in range(0, len(queries), 256):
             gain = footrule_gain(orders[0], orders[1][at:at + 256], len(fitting)).astype(np.int64)
-            best = gain * len(ids) - np.arange(len(ids))  # rows ascend by id: equal distances go to the smaller one
+            best = gain * length * len(ids) - np.arange(len(ids))  # rows ascend by id: of equal ones the smaller is first
             for skip, query, near in zip(own[at:at + 256], queries[at:at + 256], best):
                 near = np.argpartition(-near, keep - 1)[:keep]
                 near = near[near != skip]

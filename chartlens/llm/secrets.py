@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,23 +34,19 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
+SPANS = "array<struct<start:int,place:int,end:int,kind:string,version:int>>"
+#: Code points of the blocks that a text is cut into for masking.
+BLOCK = 4096
 
 
-def rule_spans(text: Column, found: Column, place: int, rule: Rule) -> Column:
-    """Spans of a rule's matches ``found``; what lies between them gives their positions, in code points."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def add(state: Column, match: Column) -> Column:
-        first = state["at"] + F.length(match["gap"])
-        last = first + F.length(match["match"])
-        span = F.struct(first.alias("start"), F.lit(place).alias("place"), last.alias("end"), F.lit(rule.kind).alias("kind"))
-        counts = F.length(F.regexp_extract(match["match"], rule.pattern, rule.group)) >= rule.least
-        return F.struct(last.alias("at"), F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
-
-    gaps = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found))
-    matches = F.arrays_zip(gaps.alias("gap"), found.alias("match"))
-    return F.when(F.size(found) > 0, F.aggregate(matches, start, add, lambda state: state["spans"])).otherwise(start["spans"])
+def rule_matches(text: Column, place: int, rule: Rule) -> Column:
+    """(place, number, gap, size, counts) of every match of a rule: the length of what lies before it and its own."""
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    counts = lambda match: F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least
+    pairs = F.arrays_zip(F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
+                         F.transform(found, lambda m: F.struct(F.length(m).alias("size"), counts(m).alias("counts"))).alias("match"))
+    return F.transform(F.filter(pairs, lambda x: x["match"].isNotNull()), lambda x, i: F.struct(
+        F.lit(place).alias("place"), i.alias("number"), x["gap"].alias("gap"), x["match"]["size"].alias("size"), x["match"]["counts"].alias("counts")))
 
 
 def read_ledger(spark, path: str) -> DataFrame | None:
@@ -76,12 +72,16 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
         texts = texts.join(seen, "blob", "left").withColumn("known", F.coalesce("known", F.array().cast("array<string>")))
     texts = texts.withColumn("marks", F.array_except(F.array(*map(F.lit, marks.values())), "known")).where(F.size("marks") > 0)
     due = {rule: F.array_contains("marks", mark) for rule, mark in marks.items()}
-    found = texts.select("blob", "marks", "text", *[
-        F.when(due[rule], F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))).otherwise(F.array().cast("array<string>")).alias(f"found_{i}")
-        for i, rule in enumerate(rules)])
-    spans = F.concat(*[rule_spans(F.col("text"), F.col(f"found_{i}"), i, rule) for i, rule in enumerate(rules)])
-    versions = F.create_map(*[x for rule in rules for x in (F.lit(rule.kind), F.lit(rule.version))])
-    found.select("blob", "marks", F.transform(spans, lambda s: s.withField("version", versions[s["kind"]])).alias("spans")).write.mode("append").parquet(ledger)
+    nothing = F.array().cast("array<struct<place:int,number:int,gap:int,size:int,counts:boolean>>")
+    matches = F.concat(*[F.when(due[rule], rule_matches(F.col("text"), i, rule)).otherwise(nothing) for i, rule in enumerate(rules)])
+    # A text's matches become rows, whose running lengths are their positions, however many there are.
+    rows = texts.select("blob", "marks", F.inline_outer(matches))
+    so_far = Window.partitionBy("blob", "place").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    known_as = F.array(*[F.struct(F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version")) for rule in rules])[F.col("place")]
+    ends = rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "place", "end", known_as["kind"].alias("kind"), known_as["version"].alias("version"))
+    spans = ends.groupBy("blob").agg(F.first("marks").alias("marks"), F.collect_list(F.when(F.col("counts"), span)).cast(SPANS).alias("spans"))
+    spans.write.mode("append").parquet(ledger)
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -93,21 +93,33 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     """
     scan(docs, ledger, rules)
     current = lambda s: reduce(Column.__or__, [(s["kind"] == rule.kind) & (s["version"] == rule.version) for rule in rules])
-    hits = (read_ledger(docs.sparkSession, ledger).where(F.size("spans") > 0)
-            .groupBy("blob").agg(F.array_sort(F.array_distinct(F.filter(F.flatten(F.collect_list("spans")), current))).alias("spans")))
+    # Two scans at once may both have recorded a text; rows are told apart faster than items of a list.
+    hits = (read_ledger(docs.sparkSession, ledger).select("blob", F.explode("spans").alias("span")).where(current(F.col("span"))).distinct()
+            .groupBy("blob").agg(F.array_sort(F.collect_list("span")).alias("spans")))
     paths = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
     return paths.join(hits, "blob", "left").select(
-        "doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS.replace(">>", ",version:int>>"))).alias("spans"))
+        "doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with ``mask`` in place of every span; overlapping spans are masked as one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    """The text with ``mask`` in place of every span; overlapping spans are masked as one.
 
-    def cover(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        done = F.when(span["start"] < state["at"], state["done"]).otherwise(F.concat(state["done"], gap, F.lit(mask)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
-
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cover, rest)).otherwise(text)
+    The text between masks is put together once, from blocks, so the work grows with the text and its spans alone.
+    """
+    def pieces(blocks: Column) -> Column:
+        starts, ends = (F.array_sort(F.transform(spans, lambda s: s[side])) for side in ("start", "end"))
+        # Once as many spans have ended as have begun, the text is in the clear up to the next start.
+        clear = F.arrays_zip(F.concat(F.array(F.lit(0)), ends).alias("from"), F.concat(starts, F.array(F.lit(None).cast("int"))).alias("to"))
+        return F.array_join(F.transform(F.filter(clear, lambda c: c["to"].isNull() | (c["from"] <= c["to"])), lambda c: F.concat(
+            between(blocks, c["from"], c["to"]), F.when(c["to"].isNull(), F.lit("")).otherwise(F.lit(mask)))), "")
+
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        last = F.coalesce(F.floor(end / BLOCK).cast("int"), F.size(blocks))
+        cut = lambda block, i: F.substring(block, F.when(i == 0, start % BLOCK + 1).otherwise(1), F.when(
+            (i + first == last), end % BLOCK - F.when(i == 0, start % BLOCK).otherwise(0)).otherwise(BLOCK))
+        return F.array_join(F.transform(F.slice(blocks, first + 1, last - first + 1), cut), "")
+
+    # A lambda names the blocks, so that they are cut only once.
+    blocks = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
+    return F.when(F.size(spans) > 0, F.transform(blocks, pieces)[0]).otherwise(text)
