@@ -28,21 +28,22 @@ COMMON = 0.1
 class Grams:
     """Log frequencies by language of all grams of one size, less what a gram has in common in all languages.
 
-    A language that lacks a gram has 0, so only the others are kept: those of gram i from ``edge[i]`` on.
+    A language that lacks a gram has 0, so only the others are kept: those of gram i from ``edge[i]`` on. Words are
+    named by hash, n-grams by themselves.
     """
 
     def __init__(self, counts: pd.DataFrame, languages: int):
-        gram, lang, n = (counts[c].to_numpy() for c in ("gram", "lang", "n"))
+        gram, lang, n = counts.gram.to_numpy(), counts.lang.to_numpy(np.int64), counts.n.to_numpy(np.int64)
         share = n / np.bincount(lang, n, languages)[lang]
-        order = np.lexsort((lang, gram))
+        order = np.argsort(gram, kind="stable")
         self.names, first, at = np.unique(gram[order], return_index=True, return_inverse=True)
         self.edge, self.lang = np.append(first, len(order)), lang[order].astype(np.int32)
         common = np.bincount(at, share[order]) / languages
         self.gain = np.log1p((1 - COMMON) / COMMON * share[order] / common[at]).astype(np.float32)
 
-    def find(self, gram: str) -> int:
-        """The number of a gram, -1 if no training text has it."""
-        name = hash_of(gram)
+    def find(self, word: str) -> int:
+        """The number of a word, -1 if no training text has it."""
+        name = hash_of(word)
         at = int(np.searchsorted(self.names, name))
         return at if at < len(self.names) and self.names[at] == name else -1
 
@@ -50,9 +51,9 @@ class Grams:
         scores[self.lang[self.edge[at]:self.edge[at + 1]]] += self.gain[self.edge[at]:self.edge[at + 1]]
 
 
-def hash_of(gram: str) -> int:
-    """The gram's hash as Spark's ``xxhash64`` gives it."""
-    value = xxhash.xxh64_intdigest(gram.encode(), 42)
+def hash_of(word: str) -> int:
+    """The word's hash as Spark's ``xxhash64`` gives it."""
+    value = xxhash.xxh64_intdigest(word.encode(), 42)
     return value - (1 << 64) if value >> 63 else value
 
 
@@ -111,11 +112,11 @@ def fit(docs: DataFrame, rows: int = 8_000) -> Model:
     number = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")) - 1
 
     def grams(table: DataFrame) -> Grams:
-        return Grams(table.groupBy(F.xxhash64("gram").alias("gram"), number.alias("lang")).agg(F.sum("n").alias("n")).toPandas().astype("int64"), len(languages))
+        return Grams(table.groupBy("gram", number.alias("lang")).agg(F.sum("n").alias("n")).toPandas(), len(languages))
 
     edged = counted.withColumn("gram", F.concat(F.lit(" "), "gram", F.lit(" ")))
     cut = lambda size: F.transform(F.sequence(F.lit(1), F.length("gram") - size + 1), lambda i: F.substring("gram", i, F.lit(size)))
-    model = Model(languages, grams(counted), {size: grams(edged.select("lang", "n", F.explode(cut(size)).alias("gram"))) for size in SIZES})
+    model = Model(languages, grams(counted.withColumn("gram", F.xxhash64("gram"))), {size: grams(edged.select("lang", "n", F.explode(cut(size)).alias("gram"))) for size in SIZES})
     counted.unpersist()
     return model
 
@@ -127,7 +128,9 @@ class WordScores(dict):
         super().__init__()
         most = max(20_000, min(200_000, 20_000_000 // max(1, len(model.languages))))
         self.model, self.table, self.used = model, np.zeros((most, len(model.languages)), np.float32), 0
-        self.grams = {size: dict(zip(known.names.tolist(), range(len(known.names)))) for size, known in model.grams.items()}
+        # An unseen word has several n-grams of a few languages each, which plain lists add up faster than arrays.
+        self.grams = {size: (dict(zip(known.names.tolist(), range(len(known.names)))), known.edge.tolist(), known.lang.tolist(), known.gain.tolist())
+                      for size, known in model.grams.items()}
 
     def make_room(self, words: int) -> None:
         """Forget all words if the table may be too small for this many more."""
@@ -148,10 +151,13 @@ class WordScores(dict):
 
     def back_off(self, word: str, scores: np.ndarray) -> None:
         for size in SIZES:
-            known = self.grams[size]
-            if found := [known[g] for i in range(len(word) - size + 1) if (g := hash_of(word[i:i + size])) in known]:
+            known, edge, lang, gain = self.grams[size]
+            if found := [known[g] for i in range(len(word) - size + 1) if (g := word[i:i + size]) in known]:
+                total = [0.0] * len(scores)
                 for at in found:
-                    self.model.grams[size].add(at, scores)
+                    for i in range(edge[at], edge[at + 1]):
+                        total[lang[i]] += gain[i]
+                scores[:] = total
                 scores /= len(found)
                 return
 
