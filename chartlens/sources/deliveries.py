@@ -16,7 +16,7 @@ def file_list(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def run_folder(spark: SparkSession, pattern: str, base: str) -> str:
-    """The folder under ``base`` in which tables made of these files go on growing.
+    """``base``, or the folder under it, in which tables made of these files go on growing.
 
     The files that each folder has seen are recorded. New files leave the folder as it is. If a file that was seen is
     gone or has changed, what was made of it can't be taken back, so a new folder is begun; the old one stays.
@@ -30,4 +30,4 @@ def run_folder(spark: SparkSession, pattern: str, base: str) -> str:
     fresh = now.join(known, FILE, "left_anti")
     if fresh.limit(1).count():
         fresh.withColumn("run", F.lit(run)).write.mode("append").parquet(record)
-    return f"{base}/run-{run}"
+    return f"{base}/run-{run}" if run else base
