@@ -47,8 +47,9 @@ class Grams:
         at = int(np.searchsorted(self.names, name))
         return at if at < len(self.names) and self.names[at] == name else -1
 
-    def add(self, at: int, scores: np.ndarray) -> None:
-        scores[self.lang[self.edge[at]:self.edge[at + 1]]] += self.gain[self.edge[at]:self.edge[at + 1]]
+    def as_lists(self) -> tuple[dict, list, list, list]:
+        """Numbers by name, edges, languages and gains, for many small look-ups."""
+        return dict(zip(self.names.tolist(), range(len(self.names)))), self.edge.tolist(), self.lang.tolist(), self.gain.tolist()
 
 
 def hash_of(word: str) -> int:
@@ -128,21 +129,21 @@ class WordScores(dict):
         super().__init__()
         most = max(20_000, min(200_000, 20_000_000 // max(1, len(model.languages))))
         self.model, self.table, self.used = model, np.zeros((most, len(model.languages)), np.float32), 0
-        # An unseen word has several n-grams of a few languages each, which plain lists add up faster than arrays.
-        self.grams = {size: (dict(zip(known.names.tolist(), range(len(known.names)))), known.edge.tolist(), known.lang.tolist(), known.gain.tolist())
-                      for size, known in model.grams.items()}
+        # A word has a few languages, and its n-grams as well, which plain lists add up faster than arrays.
+        self.words, self.grams = model.words.as_lists(), {size: known.as_lists() for size, known in model.grams.items()}
 
     def make_room(self, words: int) -> None:
         """Forget all words if the table may be too small for this many more."""
         if self.used + words > len(self.table):
             self.clear()
+            self.table[:] = 0
             self.used = 0
 
     def __missing__(self, word: str) -> int:
-        scores = self.table[self.used]
-        scores[:] = 0
-        if (at := self.model.words.find(word)) >= 0:
-            self.model.words.add(at, scores)
+        scores, (known, edge, lang, gain) = self.table[self.used], self.words
+        if (at := known.get(hash_of(word), -1)) >= 0:
+            for i in range(edge[at], edge[at + 1]):
+                scores[lang[i]] = gain[i]
         else:
             self.back_off(f" {word} ", scores)
         self[word] = self.used
