@@ -20,7 +20,8 @@ from chartlens.streaming.incremental import count_incrementally, current_rows, k
 DELIVERIES = "chart_entries*.parquet"
 
 
-def _paths(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str) -> tuple[str, str]:
+def job_paths(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str) -> tuple[str, str]:
+    """(table, checkpoint) of a job in the folder that belongs to the deliveries as they are now."""
     base = os.path.join(out_dir, name) if out_dir else job_path(spark, name, tables_dir)
     base = run_folder(spark, f"{tables_dir}/{DELIVERIES}", base)
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
@@ -28,21 +29,21 @@ def _paths(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str)
 
 def incremental_chart_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly arrived chart rows, cleaned, to the canonical table; return the table."""
-    table, ckpt = _paths(spark, tables_dir, out_dir, "chart_canonical")
+    table, ckpt = job_paths(spark, tables_dir, out_dir, "chart_canonical")
     load_incrementally(spark, tables_dir, table, ckpt, DELIVERIES)
     return spark.read.schema(CHART_SCHEMA).parquet(table)
 
 
 def incremental_period_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Chart-row counts per day, ISO week, month, year and year-month, kept current as rows arrive."""
-    counts, ckpt = _paths(spark, tables_dir, out_dir, "period_counts")
+    counts, ckpt = job_paths(spark, tables_dir, out_dir, "period_counts")
     count_incrementally(spark, tables_dir, counts, ckpt, DELIVERIES)
     return spark.read.parquet(counts).select("grain", "period", "rows")
 
 
 def incremental_current_charts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current row per track, market and chart day, whatever the order in which corrections arrive."""
-    table, ckpt = _paths(spark, tables_dir, out_dir, "current_charts")
+    table, ckpt = job_paths(spark, tables_dir, out_dir, "current_charts")
     keep_current(spark, tables_dir, table, ckpt, DELIVERIES)
     return current_rows(spark, table)
 

@@ -7,7 +7,7 @@ import pytest
 from comparison import assert_same, duck
 
 PLAN_MODULES = ["dashboard", "profile", "markets", "artists", "calendar", "flag_tests", "tracks", "selection", "quality",
-                "genres", "movements", "overlap", "collaborations", "ingest", "arrivals"]
+                "genres", "movements", "overlap", "collaborations", "ingest", "arrivals", "trends", "worldchart"]
 
 
 def _cases():
