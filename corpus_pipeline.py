@@ -25,7 +25,10 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity model, trained on the labelled ones, finds toxic."""
+    """Leave out documents that the toxicity model, trained on the labelled ones, finds toxic.
+
+    Null and empty texts have no sign of toxicity and stay; repeated rows are judged alike, so all of them stay or go.
+    """
     score = toxicity.scorer(toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return docs.select(*COLUMNS).where(score("text") < 0.5)
 
@@ -39,7 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mask in place of every secret; n_chars follows the new text."""
+    """Put a mask in place of every secret; n_chars follows the new text.
+
+    Every row stays, repeated ones too. A null text stays null, with null n_chars.
+    """
     found = secrets.find_secrets(docs, fresh_path(spark, "secret-ledger"))
     spans = found.where(F.size("spans") > 0).select("blob", "spans").distinct()
     marked = docs.select(*COLUMNS, F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob")).join(spans, "blob", "left")
@@ -57,7 +63,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2048."""
+    """Place the tokens of all documents in sequences of 2048.
+
+    Null and empty texts take one token, the end mark; each of several equal rows has a place of its own.
+    """
     return packing.packed_documents(docs)
 
 
