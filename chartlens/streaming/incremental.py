@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.operators.clean import nonfinite_to_null, normalise_text
+from chartlens.sources.saved import appended
 from chartlens.sources.tables import CHART_SCHEMA
 
 #: Calendar grains of the period counts and the period label of each.
@@ -107,11 +108,36 @@ def keep_current(spark: SparkSession, source_dir: str, table_path: str, checkpoi
     finally:
         spark.conf.set(provider, before)
     query.awaitTermination()
+    merge_versions(spark, table_path)
 
 
-def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current row of every key: of its versions, the one that has seen the most deliveries."""
-    versions = spark.read.parquet(table_path)
+def versions(spark: SparkSession, table_path: str) -> tuple[DataFrame, DataFrame]:
+    """(rows of the last merge, versions of the batches after it), each with its newest ``batch``."""
+    written = spark.read.parquet(table_path)
+    merged = appended(spark, f"{table_path}-merged", written.schema)
+    last = merged.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    return merged.where(F.col("batch") == last), written.where(F.col("batch") > last)
+
+
+def merge_versions(spark: SparkSession, table_path: str) -> None:
+    """Write one row for each key once the batches since the last merge hold as many rows as that merge.
+
+    So readers pass over old versions, and on average a version is only rewritten a few times. Earlier files stay.
+    """
+    merged, later = versions(spark, table_path)
+    found = later.agg(F.count(F.lit(1)).alias("rows"), F.min("batch").alias("first"), F.max("batch").alias("last")).first()
+    if found["rows"] and found["first"] < found["last"] and found["rows"] >= merged.count():
+        latest_versions(merged.unionByName(later)).write.mode("overwrite").parquet(f"{table_path}-merged/batch={found['last']}")
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Of every key's versions, the one that has seen the most deliveries."""
     key = [F.col(f"newest.{name}").alias(f"key_{name}") for name in ENTRY_KEY]
-    latest = versions.groupBy(*key).agg(F.max(F.struct("deliveries", "newest")).alias("latest"))
-    return latest.select(*[F.col(f"latest.newest.{name}").alias(name) for name in CHART_SCHEMA.names], "latest.deliveries")
+    latest = rows.groupBy(*key).agg(F.max(F.struct("deliveries", "newest")).alias("latest"))
+    return latest.select("latest.newest", "latest.deliveries")
+
+
+def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current row of every key, from the last merge and the batches after it."""
+    merged, later = versions(spark, table_path)
+    return latest_versions(merged.unionByName(later)).select(*[F.col(f"newest.{name}").alias(name) for name in CHART_SCHEMA.names], "deliveries")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlens.plans import arrivals, segments
 from chartlens.sources.feed import conversion_failures, parse_feed_lines
+from chartlens.streaming.incremental import versions
 
 LINES = {
     "a.csv": ["feed_track_id,name,,", "t1,one,x,y", "t2,two,,"],
@@ -57,3 +58,20 @@ def test_measure_reads_only_its_market(spark, odd, tmp_path):
         assert sorted(got.collect()) == sorted(want.select("row_id", "energy").collect())
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(market" in plan
+
+
+def test_old_versions_are_merged(spark, odd, tmp_path):
+    """Rows of one delivery are corrected by later ones; made-up arrival times order them."""
+    chart = spark.read.parquet(f"{odd}/chart_entries.parquet").orderBy("row_id").limit(40).persist()
+    path, out = f"{tmp_path}/in/chart_entries.parquet", str(tmp_path / "out")
+    for day in range(4):
+        newer = chart.withColumns({"loaded_at": F.lit(f"2026-01-0{day + 1}").cast("timestamp_ntz"), "popularity": F.lit(day).cast("long")})
+        newer.where(F.pmod("row_id", F.lit(day + 1)) == 0).write.mode("append").parquet(path)
+        got = arrivals.incremental_current_charts(spark, f"{tmp_path}/in", out)
+        key = F.struct("track_id", "country", "snapshot_date").alias("key")
+        want = spark.read.parquet(path).groupBy(key).agg(F.max(F.struct("loaded_at", "row_id", "popularity")).alias("newest"), F.count("*").alias("n"))
+        assert sorted(got.select(key, "row_id", "popularity", "deliveries").collect(), key=str) == sorted(
+            want.select("key", "newest.row_id", "newest.popularity", "n").collect(), key=str)
+    merged, later = versions(spark, str(next(tmp_path.glob("out/**/table"))))
+    last = merged.first().batch
+    assert last >= 1 and all(r.batch > last for r in later.collect())  # what the merge holds isn't read again
