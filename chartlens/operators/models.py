@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -28,6 +29,8 @@ from chartlens.sources.saved import appended
 ROWS_PER_PARTITION, FEWEST_PARTITIONS = 50_000, 8
 #: Most split-statistics memory of one tree-growing pass.
 MOST_PASS_MEMORY_MB = 1024
+#: Singular values below this share of the largest one belong to features that repeat others.
+REPEATED = 1e-12
 
 
 def megabytes(size: str) -> int:
@@ -146,6 +149,21 @@ def linear_fit(train: DataFrame, features: Sequence[str], label: str) -> Pipelin
     return Pipeline(stages=stages).fit(train)
 
 
+def least_squares(products: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Intercept and coefficients of term 1 on the ``inputs``, columns that combine the terms of ``products``.
+
+    ``products`` sums the products of every two terms over all rows; term 0 is the constant 1.
+    """
+    both, target = inputs.T @ products @ inputs, inputs.T @ products[:, 1]
+    n, mean = both[0, 0], both[0, 1:] / both[0, 0]
+    spread = both[1:, 1:] - n * np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(spread), 0))
+    scale[scale == 0] = 1
+    shared = (target[1:] - mean * target[0]) / scale
+    slopes = np.linalg.lstsq(spread / np.outer(scale, scale), shared, rcond=REPEATED)[0] / scale
+    return np.append(target[0] / n - mean @ slopes, slopes)
+
+
 def forest_regressor_fit(train: DataFrame, features: Sequence[str], label: str, trees: int, depth: int,
                          subsample: float = 1.0, seed: int = 42, bins: int = 32) -> PipelineModel:
     """Random-forest regressor considering every feature at each split (bootstrap rows)."""

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.operators.models import least_squares
 from chartlens.operators.profile import usable
 from chartlens.operators.quantiles import exact_median
 from chartlens.plans.selection import TARGET, candidates
@@ -21,9 +22,6 @@ from chartlens.session import job_path, written
 from chartlens.sources.saved import save_results
 from chartlens.sources.tables import chart_entries
 
-#: Singular values below this share of the largest one belong to features that repeat others.
-REPEATED = 1e-12
-
 
 def month_products(rows: DataFrame, features: Sequence[str], centre: np.ndarray) -> DataFrame:
     """(month, cell, value): a square matrix for each month, cell by cell.
@@ -58,18 +56,6 @@ def earlier_medians(rows: DataFrame, features: Sequence[str], months: Sequence[s
                         "value", ["month", "feature"], weight="n")
 
 
-def least_squares(products: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Intercept and coefficients of the rank on the ``inputs``, columns that combine the terms of ``products``."""
-    both, rank = inputs.T @ products @ inputs, inputs.T @ products[:, 1]
-    n, mean = both[0, 0], both[0, 1:] / both[0, 0]
-    spread = both[1:, 1:] - n * np.outer(mean, mean)
-    scale = np.sqrt(np.maximum(np.diag(spread), 0))
-    scale[scale == 0] = 1
-    shared = (rank[1:] - mean * rank[0]) / scale
-    slopes = np.linalg.lstsq(spread / np.outer(scale, scale), shared, rcond=REPEATED)[0] / scale
-    return np.append(rank[0] / n - mean @ slopes, slopes)
-
-
 def backtest(chart: DataFrame, least_rows: int = 50) -> tuple[DataFrame, DataFrame]:
     """(quality by month, fitted models) of the rank model retrained for every month on all earlier ones.
 

@@ -87,6 +87,22 @@ def test_rank_models_are_consistent(spark, sf001):
     assert m["linear"].r2 == pytest.approx(r2, abs=0.01)
 
 
+def test_linear_cross_validation_equals_a_fit_per_fold(spark, data_root):
+    chart = chart_entries(spark, f"{data_root}/sf0.001")
+    feats = selection.model_features(chart)
+    frame = selection.prepared(chart, feats).withColumn("_fold", F.pmod(F.xxhash64("row_id"), F.lit(3)))
+    got = selection._linear_fold_scores(frame, feats, "daily_rank", 3)
+    rows = frame.toPandas()
+    x, y = np.column_stack([np.ones(len(rows)), rows[feats]]), rows.daily_rank.to_numpy()
+    for fold in range(3):
+        held = (rows._fold == fold).to_numpy()
+        beta, *_ = np.linalg.lstsq(x[~held], y[~held], rcond=None)
+        error = ((y[held] - x[held] @ beta) ** 2).sum()
+        assert got[fold] == pytest.approx(1 - error / ((y[held] - y[held].mean()) ** 2).sum(), abs=1e-6)
+    constant = frame.withColumn("daily_rank", F.lit(1.0))
+    assert selection._linear_fold_scores(constant, feats, "daily_rank", 3) == [None] * 3
+
+
 def test_hit_classifier_saved_model_and_report_agree(spark, sf001, tmp_path):
     model, table, path = tracks.fit_global_hit(spark, sf001, trees=20, depth=10, model_path=str(tmp_path / "m"))
     val = tracks._scored(model, table.where("is_validation")).toPandas().set_index("track_id")
