@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ SCALED_FEATURES = ["popularity", "danceability", "valence", "tempo", "num_countr
                    "worst_rank", "avg_movement", "max_movement", "min_movement", "positive_weeks",
                    "negative_weeks", "num_artists", "release_year", "explicit", "month_sin", "month_cos",
                    "day_sin", "day_cos", "release_year_scaled"]
+#: Seed of the global-hit forest, and most training tracks times trees of one fit, which bounds the trees on the driver.
+FOREST_SEED, FITTED_ROWS = 42, 2_000_000
 COMPONENT = "energy_loudness_pc"
 CLASSIFIER_FEATURES = SCALED_FEATURES + [COMPONENT]
 
@@ -258,27 +261,52 @@ def fit_global_hit(spark: SparkSession, tables_dir: str, trees: int = 100, depth
                    model_path: str | None = None):
     """Fit the global-hit forest on training tracks and save it with its feature transforms.
 
-    Returns (model, table, path) where table holds every surviving track with its split flag. It is
-    written beside the model, to ``path`` with ``-tracks`` behind it.
+    Deep trees grow with the number of tracks, and the driver holds those of one fit. So the trees are fitted and saved
+    in parts: the first at ``path``, the others beside it, each a pipeline of its own.
+
+    Returns (parts, table, path) where parts lists the saved pipelines and table holds every surviving track with its
+    split flag. The table is written beside the model, to ``path`` with ``-tracks`` behind it.
     """
     table = ml.stable_order(_model_table(complete_rows(chart_entries(spark, tables_dir))), "track_id")
     # one row per track: far smaller than the chart rows, reused by every statistic and tree level
     table = materialize(table.withColumn("label", F.col("global_hit").cast("double")))
     train = table.where(~F.col("is_validation"))
     statement = transform_statement(train)
-    pipeline = ml.forest_classifier_pipeline(statement, [f"f_{c}" for c in CLASSIFIER_FEATURES], "label",
-                                             trees=trees, depth=depth)
-    model = pipeline.fit(train)
     path = model_path or scratch_path(spark, "global-hit-model")
-    model.save(path)
+    together = max(1, min(trees, FITTED_ROWS // max(1, train.count())))
+    parts = []
+    for start in range(0, trees, together):
+        pipeline = ml.forest_classifier_pipeline(statement, [f"f_{c}" for c in CLASSIFIER_FEATURES], "label",
+                                                 trees=min(together, trees - start), depth=depth, seed=FOREST_SEED + start)
+        parts.append(f"{path}-from-{start}" if start else path)
+        pipeline.fit(train).save(parts[-1])
+    spark.createDataFrame(list(enumerate(parts)), "part int, path string").coalesce(1).write.parquet(f"{path}-parts")
     table.write.parquet(f"{path}-tracks")
-    return model, table, path
+    return parts, table, path
+
+
+def saved_parts(spark: SparkSession, path: str) -> list[str]:
+    """The saved pipelines of the global-hit forest at ``path``, in order."""
+    return [r.path for r in spark.read.parquet(f"{path}-parts").orderBy("part").collect()]
+
+
+def _voted(parts: list[str], rows: DataFrame) -> DataFrame:
+    """``rows`` with the prediction and the probability of a global hit by the votes of all parts.
+
+    One part is loaded at a time. Votes are added in order, so scoring again gives the same digits.
+    """
+    votes, raw = rows.withColumns({"_no": F.lit(0.0), "_yes": F.lit(0.0)}), vector_to_array("raw")
+    for part in parts:
+        votes = PipelineModel.load(part).transform(votes).select(
+            *rows.columns, (F.col("_no") + raw[0]).alias("_no"), (F.col("_yes") + raw[1]).alias("_yes"))
+        if len(parts) > 1:
+            votes = written(votes, "hit-votes")
+    return votes.withColumns({"prediction": (F.col("_yes") > F.col("_no")).cast("int"),
+                              "probability": F.col("_yes") / (F.col("_no") + F.col("_yes"))}).drop("_no", "_yes")
 
 
-def _scored(model, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(
-        "track_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"),
-        ml.class1_probability().alias("probability"))
+def _scored(parts: list[str], rows: DataFrame) -> DataFrame:
+    return _voted(parts, rows).select("track_id", F.col("label").cast("int").alias("label"), "prediction", "probability")
 
 
 def saved_global_hit(spark: SparkSession, tables_dir: str, trees: int, depth: int) -> tuple[str, DataFrame]:
@@ -286,8 +314,8 @@ def saved_global_hit(spark: SparkSession, tables_dir: str, trees: int, depth: in
     state = fingerprint(chart_entries(spark, tables_dir)).first()["fingerprint"]
     folder = job_path(spark, "global-hit", f"{tables_dir} {state} {trees} {depth}")
     if not (saved := saved_tables(spark, folder)):
-        model, table, path = fit_global_hit(spark, tables_dir, trees, depth)
-        scores = _scored(model, table).join(table.select("track_id", "is_validation"), "track_id")
+        parts, table, path = fit_global_hit(spark, tables_dir, trees, depth)
+        scores = _scored(parts, table).join(table.select("track_id", "is_validation"), "track_id")
         save_results(spark, {"model": spark.createDataFrame([(path,)], "path string"), "scores": scores}, folder)
         saved = saved_tables(spark, folder)
     return saved["model"].first()["path"], saved["scores"]
@@ -344,7 +372,12 @@ def hit_classification_report(spark: SparkSession, tables_dir: str, trees: int =
 def hit_feature_importances(spark: SparkSession, tables_dir: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """Impurity importances of the global-hit forest, ranked."""
     path, _ = saved_global_hit(spark, tables_dir, trees, depth)
-    imp = ml.importances(PipelineModel.load(path), CLASSIFIER_FEATURES)
+    total = dict.fromkeys(CLASSIFIER_FEATURES, 0.0)
+    for part in saved_parts(spark, path):
+        model = PipelineModel.load(part)
+        for feature, value in ml.importances(model, CLASSIFIER_FEATURES):
+            total[feature] += value * model.stages[-1].getNumTrees / trees
+    imp = list(total.items())
     df = spark.createDataFrame(imp, "feature string, importance double")
     ranked = sorted(imp, key=lambda t: (-t[1], t[0]))
     order = spark.createDataFrame([(f, i + 1) for i, (f, _) in enumerate(ranked)], "feature string, rank int")
@@ -358,9 +391,7 @@ def saved_model_batch_scoring(spark: SparkSession, tables_dir: str, model_path:
     The tracks are those written beside the model, so scores equal the classifier's to the last digit.
     """
     path = model_path or saved_global_hit(spark, tables_dir, trees, depth)[0]
-    scored = PipelineModel.load(path).transform(spark.read.parquet(f"{path}-tracks"))
-    return scored.select("track_id", F.col("prediction").cast("int").alias("prediction"),
-                         ml.class1_probability().alias("probability"))
+    return _voted(saved_parts(spark, path), spark.read.parquet(f"{path}-tracks")).select("track_id", "prediction", "probability")
 
 
 def track_chart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
