@@ -27,3 +27,13 @@ def test_no_fit_holds_more_trees_than_it_may(spark, folder, parts):
     report = {r["class"]: r for r in tracks.hit_classification_report(spark, folder, **SMALL).collect()}
     scored = tracks.global_hit_classifier(spark, folder, **SMALL).toPandas()
     assert report["accuracy"].precision == pytest.approx((scored.label == scored.prediction).mean())
+
+
+def test_all_parts_vote(spark, folder, parts):
+    scored = {r.track_id: r for r in tracks.global_hit_classifier(spark, folder, **SMALL).collect()}
+    rows = spark.read.parquet(f"{parts[0]}-tracks").where("is_validation")
+    votes = [{r.track_id: r.probability[1] for r in PipelineModel.load(p).transform(rows).collect()} for p in parts]
+    assert scored.keys() == votes[0].keys()
+    for track, row in scored.items():
+        assert row.probability == pytest.approx(sum(v[track] for v in votes) / 3)
+        assert row.prediction == (row.probability > 0.5)
