@@ -37,3 +37,10 @@ def test_all_parts_vote(spark, folder, parts):
     for track, row in scored.items():
         assert row.probability == pytest.approx(sum(v[track] for v in votes) / 3)
         assert row.prediction == (row.probability > 0.5)
+
+
+def test_batch_scores_equal_the_classifier_to_the_last_digit(spark, folder, parts):
+    columns = ["track_id", "prediction", "probability"]
+    batch = tracks.saved_model_batch_scoring(spark, folder, **SMALL).select(*columns)
+    held = tracks.global_hit_classifier(spark, folder, **SMALL).select(*columns)
+    assert held.count() > 0 and held.exceptAll(batch).count() == 0
