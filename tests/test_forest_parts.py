@@ -44,3 +44,9 @@ def test_batch_scores_equal_the_classifier_to_the_last_digit(spark, folder, part
     batch = tracks.saved_model_batch_scoring(spark, folder, **SMALL).select(*columns)
     held = tracks.global_hit_classifier(spark, folder, **SMALL).select(*columns)
     assert held.count() > 0 and held.exceptAll(batch).count() == 0
+
+
+def test_confusion_matrix_counts_every_validation_track(spark, folder, parts):
+    cells = tracks.hit_confusion_matrix(spark, folder, **SMALL)
+    assert cells.count() == 4
+    assert cells.agg(F.sum("tracks")).first()[0] == tracks.global_hit_classifier(spark, folder, **SMALL).count()
