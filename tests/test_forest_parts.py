@@ -50,3 +50,9 @@ def test_confusion_matrix_counts_every_validation_track(spark, folder, parts):
     cells = tracks.hit_confusion_matrix(spark, folder, **SMALL)
     assert cells.count() == 4
     assert cells.agg(F.sum("tracks")).first()[0] == tracks.global_hit_classifier(spark, folder, **SMALL).count()
+
+
+def test_importances_are_the_mean_over_all_parts(spark, folder, parts):
+    got = {r.feature: r.importance for r in tracks.hit_feature_importances(spark, folder, **SMALL).collect()}
+    each = [PipelineModel.load(p).stages[-1].featureImportances.toArray() for p in parts]
+    assert got == pytest.approx(dict(zip(tracks.CLASSIFIER_FEATURES, sum(each) / 3))) and sum(got.values()) == pytest.approx(1)
