@@ -220,64 +220,6 @@ def filtered_kpis(chart: DataFrame, parsed: DataFrame) -> DataFrame:
                           *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("avg_energy", "avg_danceability")]))
 
 
-#: Cell keys of the report cube: the columns a filter can test, plus the explicit flag.
-CELL_KEYS = ["country", "popularity", "rel", "is_explicit"]
-
-
-def report_cells(chart: DataFrame, feats: list[str]) -> tuple[DataFrame, DataFrame, dict]:
-    """Chart rows reduced to report cells keyed by ``CELL_KEYS``, with additive aggregates.
-
-    Returns (cells, pair_cells, shifts). ``cells`` holds per cell the row count and, per
-    feature, the count of finite values, their min and max, and the sum and sum of squares of
-    the value minus the feature's overall mean (``shifts``), which keeps the sums well
-    conditioned. ``pair_cells`` holds per cell and feature pair (i < j) the pairwise-complete
-    count, range, sums, squares and cross products of the shifted values. Every aggregate adds up
-    across cells, so a request's statistics are sums over the cells it matches, and the number
-    of cells is bounded by the value domains of the keys, not by the row count.
-    """
-    vals = chart.select("country", "popularity", release_date().alias("rel"), "is_explicit",
-                        *[finite(F.col(c).cast("double")).alias(c) for c in feats])
-    means = vals.agg(*[F.avg(c).alias(c) for c in feats]).first()
-    shifts = {c: float(means[c]) if means[c] is not None else 0.0 for c in feats}
-    staged = vals.select(*CELL_KEYS, *feats,
-                         *[(F.col(c) - F.lit(shifts[c])).alias(f"_d_{c}") for c in feats])
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in feats:
-        d = F.col(f"_d_{c}")
-        aggs += [F.count(c).alias(f"{c}__n"), F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"),
-                 F.sum(d).alias(f"{c}__s1"), F.sum(d * d).alias(f"{c}__s2")]
-    cells = staged.groupBy(*CELL_KEYS).agg(*aggs).withColumn("_mkey", _market_key(F.col("country")))
-    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_d_{a}").alias("x"),
-                               F.col(f"_d_{b}").alias("y"))
-                      for i, a in enumerate(feats) for j, b in enumerate(feats) if i < j])
-    pair_cells = (staged.select(*CELL_KEYS, F.inline(pairs))
-                        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-                        .groupBy(*CELL_KEYS, "i", "j")
-                        .agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("x").alias("x_min"), F.max("x").alias("x_max"),
-                             F.min("y").alias("y_min"), F.max("y").alias("y_max"), F.sum("x").alias("sx"),
-                             F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-                             F.sum(F.col("y") * F.col("y")).alias("syy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-                        .withColumn("_mkey", _market_key(F.col("country"))))
-    return cells, pair_cells, shifts
-
-
-def track_cells(chart: DataFrame) -> DataFrame:
-    """Distinct (market, popularity, release date, track) of rows with a market: enough to
-    count a request's distinct tracks per market without touching rows per request."""
-    return (chart.where(F.col("country").isNotNull())
-                 .select("country", "popularity", release_date().alias("rel"), "track_id").distinct()
-                 .withColumn("_mkey", F.col("country")))
-
-
-def matched_cells(cells: DataFrame, parsed: DataFrame) -> DataFrame:
-    """(request_id, cell columns) for every cell whose key values match the request's filters."""
-    fan = _fan_out(parsed, cells.select("_mkey"))
-    return (bounded_broadcast(fan).join(cells, "_mkey")
-                                  .where(request_matches(F.col("popularity"), F.col("rel"), F.col("country"), True))
-                                  .drop("_mkey", "countries", "pop_min", "pop_max", "release_start",
-                                        "release_end", "trend"))
-
-
 def matching_rows(chart: DataFrame, parsed: DataFrame, cols: list[str]) -> DataFrame:
     """(request_id, chart columns) for every chart row matching every request's filters."""
     tested = list(dict.fromkeys([*cols, "country", "popularity", "album_release_date"]))

@@ -8,18 +8,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlens.functions.columns import finite, release_date, round_half_even
+from chartlens.functions.columns import round_half_even
 from chartlens.operators import filters as flt
 from chartlens.operators.clean import preprocess
-from chartlens.operators.correlation import pair_moments
 from chartlens.operators.lookup import with_country_name
+from chartlens.operators.matched import asked_ranges, matched_counts, matched_moments, matched_tracks
 from chartlens.operators.quantiles import exact_median
 from chartlens.plans import artists, calendar, dashboard, flag_tests, ingest, markets, profile, samples, selection
-from chartlens.session import job_path
+from chartlens.session import job_path, written
 from chartlens.sources.saved import appended
 from chartlens.sources.tables import chart_entries, country_names, filter_requests
 
@@ -75,33 +74,28 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dashboard request, over its matching rows: market activity, recent release months,
     audio feature statistics, the explicit comparison and the correlation network.
 
-    Filters only test market, popularity and release date, so the chart is first reduced to
-    cells of those values (plus the explicit flag) holding additive aggregates; requests are
-    matched against cells and every section sums the matched cells per request. The work per
-    request follows the number of cells, which the value domains bound, not the row count;
-    distinct tracks per market come from distinct (cell, track) rows the same way.
+    Requests read totals of ranges of popularity and release date (``operators.matched``), so
+    neither chart rows nor their cells are joined with requests.
     """
-    parsed = flt.parse_requests(filter_requests(spark, tables_dir))
+    parsed = written(flt.parse_requests(filter_requests(spark, tables_dir)), "requests")
     chart = chart_entries(spark, tables_dir)
     feats = dashboard.AUDIO7
-    cells, pair_cells, shifts = flt.report_cells(chart, feats)
-    matched = flt.matched_cells(cells, parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    asked = asked_ranges(parsed)
+    moments, shifts = matched_moments(chart, asked, feats)
+    counted = matched_counts(chart, asked)
 
-    activity = (flt.matched_cells(flt.track_cells(chart), parsed)
-                   .groupBy("request_id", "country").agg(F.count_distinct("track_id").alias("tracks")))
-    activity = with_country_name(_top_per_request(activity, [F.desc("tracks"), F.asc("country")], 10),
+    activity = with_country_name(_top_per_request(matched_tracks(chart, parsed), [F.desc("tracks"), F.asc("country")], 10),
                                  country_names(spark, tables_dir))
 
-    months = (matched.select("request_id", F.date_format("rel", "yyyy-MM").alias("month"), "n")
-                     .where(F.col("month").isNotNull()).groupBy("request_id", "month")
-                     .agg(F.sum("n").alias("rows")))
+    months = counted.where(F.col("month").isNotNull()).groupBy("request_id", "month").agg(F.sum("n").alias("rows"))
     months = _top_per_request(months, [F.desc("month")], 24)
 
-    sums = matched.groupBy("request_id").agg(*[
+    has = {c: F.col("present").bitwiseAND(1 << i) != 0 for i, c in enumerate(feats)}
+    sums = moments.groupBy("request_id").agg(*[
         e for c in feats for e in (
-            F.sum(f"{c}__n").alias(f"{c}__n"), F.sum(f"{c}__s1").alias(f"{c}__s1"),
-            F.sum(f"{c}__s2").alias(f"{c}__s2"), F.min(f"{c}__min").alias(f"{c}__min"),
-            F.max(f"{c}__max").alias(f"{c}__max"))])
+            F.sum(F.when(has[c], F.col("n"))).alias(f"{c}__n"), F.sum(F.when(has[c], F.col(f"{c}_s1"))).alias(f"{c}__s1"),
+            F.sum(F.when(has[c], F.col(f"{c}_s2"))).alias(f"{c}__s2"), F.min(F.when(has[c], F.col(f"{c}_min"))).alias(f"{c}__min"),
+            F.max(F.when(has[c], F.col(f"{c}_max"))).alias(f"{c}__max"))])
     stat_exprs = []
     for c in feats:
         n, s1, s2 = F.col(f"{c}__n"), F.col(f"{c}__s1"), F.col(f"{c}__s2")
@@ -120,7 +114,7 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                F.split("key", ":")[0].alias("label"), F.split("key", ":")[1].alias("metric"),
                                "value"))
 
-    pop = matched.where(F.col("popularity").isNotNull() & F.col("is_explicit").isNotNull())
+    pop = counted.where(F.col("popularity").isNotNull())
     flag = (pop.groupBy("request_id", "is_explicit")
                .agg(F.sum("n").alias("rows"), (F.sum(F.col("n") * F.col("popularity")) / F.sum("n")).alias("mean"))
                .join(exact_median(pop, "popularity", ["request_id", "is_explicit"], weight="n"),
@@ -131,16 +125,20 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                        round_half_even(F.col("mean"), 1).alias("mean"),
                        round_half_even(F.col("median"), 1).alias("median"))
 
-    names = F.array(*[F.lit(c) for c in feats])
-    mom = (flt.matched_cells(pair_cells, parsed).groupBy("request_id", "i", "j")
+    pairs = F.array(*[F.when(has[a] & has[b], F.struct(
+        F.lit(a).alias("f1"), F.lit(b).alias("f2"), F.col("n").alias("n"), F.col(f"{a}_s1").alias("sx"), F.col(f"{b}_s1").alias("sy"),
+        F.col(f"{a}_s2").alias("sxx"), F.col(f"{b}_s2").alias("syy"), F.col(f"{a}_x_{b}").alias("sxy"),
+        F.col(f"{a}_min").alias("x_min"), F.col(f"{a}_max").alias("x_max"), F.col(f"{b}_min").alias("y_min"), F.col(f"{b}_max").alias("y_max")))
+        for i, a in enumerate(feats) for b in feats[i + 1:]])
+    mom = (moments.select("request_id", F.explode(pairs).alias("pair")).where(F.col("pair").isNotNull())
+                  .select("request_id", "pair.*").groupBy("request_id", "f1", "f2")
               .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
                    ((F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))).alias("varies")))
     n = F.col("n")
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    edges = (mom.select("request_id", F.element_at(names, F.col("i") + 1).alias("f1"),
-                        F.element_at(names, F.col("j") + 1).alias("f2"),
+    edges = (mom.select("request_id", "f1", "f2",
                         F.when(F.col("varies") & (cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy)).alias("r"))
                 .where(F.abs("r") >= 0.3))
     edges = _top_per_request(edges, [F.desc(F.abs("r")), F.asc("f1"), F.asc("f2")], 15).withColumn(
