@@ -34,8 +34,8 @@ SCALED_FEATURES = ["popularity", "danceability", "valence", "tempo", "num_countr
                    "worst_rank", "avg_movement", "max_movement", "min_movement", "positive_weeks",
                    "negative_weeks", "num_artists", "release_year", "explicit", "month_sin", "month_cos",
                    "day_sin", "day_cos", "release_year_scaled"]
-#: Seed of the global-hit forest, and most training tracks times trees of one fit, which bounds the trees on the driver.
-FOREST_SEED, FITTED_ROWS = 42, 2_000_000
+#: Seed of the global-hit forest, and most training tracks times trees of one fit, which bounds what it shuffles at once.
+FOREST_SEED, FITTED_ROWS = 42, 100_000_000
 COMPONENT = "energy_loudness_pc"
 CLASSIFIER_FEATURES = SCALED_FEATURES + [COMPONENT]
 
@@ -261,8 +261,8 @@ def fit_global_hit(spark: SparkSession, tables_dir: str, trees: int = 100, depth
                    model_path: str | None = None):
     """Fit the global-hit forest on training tracks and save it with its feature transforms.
 
-    Deep trees grow with the number of tracks, and the driver holds those of one fit. So the trees are fitted and saved
-    in parts: the first at ``path``, the others beside it, each a pipeline of its own.
+    Every tree has its own draw of the tracks. So that these need no more than a bounded part of the disk, the trees of a very
+    large table are fitted and saved in parts: the first at ``path``, the others beside it, each a pipeline of its own.
 
     Returns (parts, table, path) where parts lists the saved pipelines and table holds every surviving track with its
     split flag. The table is written beside the model, to ``path`` with ``-tracks`` behind it.
@@ -276,10 +276,10 @@ def fit_global_hit(spark: SparkSession, tables_dir: str, trees: int = 100, depth
     together = max(1, min(trees, FITTED_ROWS // max(1, train.count())))
     parts = []
     for start in range(0, trees, together):
-        pipeline = ml.forest_classifier_pipeline(statement, [f"f_{c}" for c in CLASSIFIER_FEATURES], "label",
-                                                 trees=min(together, trees - start), depth=depth, seed=FOREST_SEED + start)
+        model = ml.fit_transformed_classifier(train, statement, [f"f_{c}" for c in CLASSIFIER_FEATURES], "label",
+                                              trees=min(together, trees - start), depth=depth, seed=FOREST_SEED + start)
         parts.append(f"{path}-from-{start}" if start else path)
-        pipeline.fit(train).save(parts[-1])
+        model.save(parts[-1])
     spark.createDataFrame(list(enumerate(parts)), "part int, path string").coalesce(1).write.parquet(f"{path}-parts")
     table.write.parquet(f"{path}-tracks")
     return parts, table, path
