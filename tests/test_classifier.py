@@ -29,3 +29,8 @@ def test_the_driver_holds_first_splits_only(spark, forest):
     assert [top[0] for top in forest.getOrDefault("tops")] == [[-1]] * 4
     trees = forest.subtrees(spark).collect()
     assert sorted(t.tree for t in trees) == [0, 1, 2, 3] and min(len(t.cut) for t in trees) > 100
+
+
+def test_a_loaded_forest_gives_the_same_votes(forest, rows, tmp_path):
+    PipelineModel([forest]).save(str(tmp_path / "model"))
+    assert scores(PipelineModel.load(str(tmp_path / "model")), rows) == scores(forest, rows)
