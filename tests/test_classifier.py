@@ -34,3 +34,13 @@ def test_the_driver_holds_first_splits_only(spark, forest):
 def test_a_loaded_forest_gives_the_same_votes(forest, rows, tmp_path):
     PipelineModel([forest]).save(str(tmp_path / "model"))
     assert scores(PipelineModel.load(str(tmp_path / "model")), rows) == scores(forest, rows)
+
+
+def test_votes_are_the_same_however_many_rows_one_task_takes(forest, rows, monkeypatch):
+    whole = scores(forest, rows)
+    right = sum(r.y == whole[r.id][1] for r in rows.collect())
+    assert len(whole) == 2000 and right > 1700
+    monkeypatch.setattr(forests, "NODE_ROWS", 300)  # several levels are now split from sums over all blocks
+    split = classifier.fit_classifier(rows, ["a", "b"], "y", 4, 12, 42)
+    assert min(len(top[0]) for top in split.getOrDefault("tops")) > 3
+    assert {i: v for i, (v, _) in scores(split, rows).items()} == pytest.approx({i: v for i, (v, _) in whole.items()})
