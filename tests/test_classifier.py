@@ -44,3 +44,8 @@ def test_votes_are_the_same_however_many_rows_one_task_takes(forest, rows, monke
     split = classifier.fit_classifier(rows, ["a", "b"], "y", 4, 12, 42)
     assert min(len(top[0]) for top in split.getOrDefault("tops")) > 3
     assert {i: v for i, (v, _) in scores(split, rows).items()} == pytest.approx({i: v for i, (v, _) in whole.items()})
+
+
+def test_importances_follow_what_tells_the_classes_apart(forest):
+    a, b = forest.featureImportances.toArray()
+    assert a > b > 0 and a + b == pytest.approx(1)
