@@ -7,11 +7,9 @@ one trend. Requests are answered in bulk:
   columns a filter can test (country, popularity, release date) holding additive partial
   aggregates. Each market's cells become a table of running sums, from which a request
   reads the corners of its ranges, so its work doesn't grow with the cube.
-* Previews need real rows. Rows are matched to requests with an equi-join on the market key
-  (requests without a market list fan out over the distinct market keys), and the first n rows
-  per request come from ``row_number() <= n``, which Spark plans with a partial per-partition
-  group limit before the shuffle, so a request that matches everything ships at most n rows
-  per map task.
+* Previews need real rows. Rows are cut into row_id ranges, and running sums tell which ranges hold a
+  request's first n rows. A task holds the rows of one range with an index, in which each request
+  finds its rows without a look at the others, so rows are never paired with requests.
 """
 
 from __future__ import annotations
@@ -30,6 +28,10 @@ from chartlens.session import written
 TRENDS = ("growing", "steady", "declining")
 #: Join key standing for the global chart (NULL market) in the market fan-out.
 GLOBAL_KEY = "\u0000global"
+#: Market key of the rows of all markets together.
+EVERY_KEY = "\u0000every"
+#: Rows of one row_id range of a preview, and most requests that one task answers from them.
+PREVIEW_ROWS, PREVIEW_REQUESTS = 250_000, 500
 
 
 def parse_requests(requests: DataFrame, query_col: str = "query", id_col: str = "request_id") -> DataFrame:
@@ -153,6 +155,12 @@ def request_ranges(parsed: DataFrame) -> DataFrame:
         *bounds(days("release_start"), days("release_end"), F.col("t.first"), last, "rel"))
 
 
+def asked_ranges(parsed: DataFrame) -> DataFrame:
+    """One row per request, rectangle of popularity and release date, and market key to read."""
+    keys = F.coalesce(F.array_distinct("countries"), F.array(F.lit(EVERY_KEY)))
+    return request_ranges(parsed).select("request_id", F.explode(keys).alias("_mkey"), "pop_from", "pop_to", "rel_from", "rel_to")
+
+
 def range_sums(cells: DataFrame, ranges: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """(request_id, keys, measures): the sums of whole-number ``measures`` over the cells in each request's ranges.
 
@@ -232,36 +240,88 @@ def matching_rows(chart: DataFrame, parsed: DataFrame, cols: list[str]) -> DataF
                 .select("request_id", *cols))
 
 
+class RangeIndex:
+    """Places of rows by popularity and release date; rows are in the order in which they are wanted."""
+
+    def __init__(self, pop: np.ndarray, day: np.ndarray):
+        self.pop, self.day = pop, day
+        self.order = np.lexsort((day, pop))
+        self.days = day[self.order]
+        self.pops, starts = np.unique(pop[self.order], return_index=True)
+        self.edges = np.append(starts, len(pop))
+
+    def first(self, n: int, pop_from: int, pop_to: int, rel_from: int, rel_to: int) -> np.ndarray:
+        """Places of the first ``n`` rows in these inclusive ranges."""
+        spans = []
+        for i in range(np.searchsorted(self.pops, pop_from), np.searchsorted(self.pops, pop_to, "right")):
+            low, high = self.edges[i], self.edges[i + 1]
+            start, stop = low + np.searchsorted(self.days[low:high], (rel_from, rel_to + 1))
+            if start < stop:
+                spans.append((start, stop))
+        count = sum(stop - start for start, stop in spans)
+        if count * count > n * len(self.pop):  # many rows match, so the first ones come soon
+            size = 2 * n * len(self.pop) // count
+            while True:
+                pop, day = self.pop[:size], self.day[:size]
+                found = np.flatnonzero((pop >= pop_from) & (pop <= pop_to) & (day >= rel_from) & (day <= rel_to))
+                if len(found) >= n or size >= len(self.pop):
+                    return found[:n]
+                size *= 4
+        return np.sort(np.concatenate([self.order[start:stop] for start, stop in spans]))[:n] if spans else np.zeros(0, int)
+
+
 def filtered_preview(chart: DataFrame, parsed: DataFrame, n: int = 1000,
                      cols: tuple[str, ...] = ("row_id", "track_id", "country", "popularity"),
                      buckets: int | None = None) -> DataFrame:
     """Per request, its first n matching rows by row_id plus the request's full match count.
 
-    Rows are cut into row_id ranges. Running sums over a cube of (range, market, popularity, release
-    date) counts tell, per request, how many rows match in each range; a request only needs the ranges
-    up to the one where its running count reaches n. Rows are then joined to requests on
-    (market key, range), so a broad request reads its first range or two instead of the whole
-    table, and the total match count comes from the same cube.
+    Rows are cut into row_id ranges. Running sums over counts by market, popularity and release date tell how many
+    rows of each range match a request, and so which ranges hold its first n rows. Each range goes to a task with the
+    requests that need it, and as often as these are too many for one task.
     """
-    rows = with_range_bucket(
-        chart.select(*cols, release_date().alias("rel")).withColumn("_mkey", _market_key(F.col("country"))),
-        "row_id", buckets)
-    cube = written(rows.groupBy("_bucket", "_mkey", "popularity", "rel").agg(F.count(F.lit(1)).alias("_n")), "preview-cube")
-    fan = _fan_out(parsed, cube.select("_mkey"))
-    ranges = _fan_out(request_ranges(parsed), cube.select("_mkey")).join(cube.select("_bucket", "_mkey").distinct(), "_mkey")
-    per_range = (range_sums(cube, ranges, ["_bucket", "_mkey"], ["_n"]).where("_n > 0")
-                 .groupBy("request_id", "_bucket").agg(F.sum("_n").alias("_m")))
+    place = lambda c: F.coalesce(c.cast("long"), F.lit(NULL_PLACE))
+    types, asked = dict(chart.dtypes), written(asked_ranges(parsed), "preview-ranges")
+    rows = with_range_bucket(chart.select(
+        F.col("row_id").alias("_order"), F.col("country").alias("_market"), "popularity", release_date().alias("rel"),
+        *[F.col(c).cast("string").alias(f"_{c}") for c in cols]), "_order", buckets, rows_per_bucket=PREVIEW_ROWS)
+    rows = written(rows, "preview-rows")
+    counts = rows.groupBy("_bucket", "_market", "popularity", "rel").agg(F.count(F.lit(1)).alias("_n"))
+    listed = bounded_broadcast(asked.where(F.col("_mkey") != EVERY_KEY).select("_mkey").distinct())
+    every = counts.groupBy("_bucket", "popularity", "rel").agg(F.sum("_n").alias("_n")).withColumn("_mkey", F.lit(EVERY_KEY))
+    cube = written(counts.withColumnRenamed("_market", "_mkey").join(listed, "_mkey", "left_semi").unionByName(every.select("_mkey", *every.columns[:-1])), "preview-cube")
+    ranges = asked.join(bounded_broadcast(cube.select(F.col("_bucket").alias("_in"), "_mkey").distinct()), "_mkey").withColumnRenamed("_in", "_bucket")
+    per_range = written(range_sums(cube, ranges, ["_bucket", "_mkey"], ["_n"]).where("_n > 0")
+                        .groupBy("request_id", "_bucket").agg(F.sum("_n").alias("_m")), "preview-counts")
     before = Window.partitionBy("request_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    needed = (per_range.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
-                       .where(F.col("_before") < n).select("request_id", "_bucket"))
-    allowed = fan.join(needed, "request_id")
-    matched = (rows.join(bounded_broadcast(allowed), ["_mkey", "_bucket"])
-                   .where(request_matches(F.col("popularity"), F.col("rel"), F.col("country"), True)))
+    needed = written(per_range.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
+                     .where(F.col("_before") < n).select("request_id", "_bucket", (n - F.col("_before")).alias("_want")), "preview-needed")
+    parts = written(needed.groupBy("_bucket").agg(F.ceil(F.count(F.lit(1)) / PREVIEW_REQUESTS).cast("int").alias("_parts")), "preview-parts")
+    texts = [f"_{c}" for c in cols]
+
+    def pick(group: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("_order", kind="stable", ignore_index=True)
+        pop, day = group["_pop"].to_numpy(), group["_day"].to_numpy()
+        requests, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for key, asking in wanted.groupby("_mkey") if len(group) else ():
+            own = np.arange(len(group)) if key == EVERY_KEY else np.flatnonzero(group["_market"] == key)
+            index = RangeIndex(pop[own], day[own])
+            for r in asking.itertuples(index=False):
+                found = own[index.first(r.want, r.pop_from, r.pop_to, r.rel_from, r.rel_to)]
+                requests.append(np.full(len(found), r.request_id))
+                places.append(found)
+        return group[texts].iloc[np.concatenate(places)].assign(request_id=np.concatenate(requests))[["request_id", *texts]]
+
+    dealt = (rows.join(F.broadcast(parts), "_bucket").withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+             .select("_bucket", "_part", "_order", "_market", place(F.col("popularity")).alias("_pop"), place(F.unix_date("rel")).alias("_day"), *texts))
+    asking = (needed.join(F.broadcast(parts), "_bucket").withColumn("_part", F.pmod(F.xxhash64("request_id"), F.col("_parts")).cast("int"))
+              .join(asked, "request_id").select("_bucket", "_part", "request_id", "_mkey", F.col("_want").alias("want"), "pop_from", "pop_to", "rel_from", "rel_to"))
+    found = (dealt.groupBy("_bucket", "_part").cogroup(asking.groupBy("_bucket", "_part"))
+             .applyInPandas(pick, "request_id long, " + ", ".join(f"{c} string" for c in texts))
+             .select("request_id", *[F.col(f"_{c}").cast(types[c]).alias(c) for c in cols]))
     w = Window.partitionBy("request_id").orderBy("row_id")
-    first_n = matched.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-    counts = per_range.groupBy("request_id").agg(F.sum("_m").cast("bigint").alias("matched_rows"))
-    return first_n.join(counts, "request_id").select("request_id", "row_id", "matched_rows",
-                                                     *[c for c in cols if c != "row_id"])
+    first_n = found.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    totals = per_range.groupBy("request_id").agg(F.sum("_m").cast("bigint").alias("matched_rows"))
+    return first_n.join(totals, "request_id").select("request_id", "row_id", "matched_rows", *[c for c in cols if c != "row_id"])
 
 
 def apply_filters(chart: DataFrame, countries=None, pop_min=None, pop_max=None, release_start=None,

@@ -16,25 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.columns import finite, release_date
-from chartlens.operators.filters import NULL_PLACE, _fan_out, request_ranges
+from chartlens.operators.filters import EVERY_KEY, NULL_PLACE, _fan_out, asked_ranges, request_ranges
 from chartlens.operators.lookup import bounded_broadcast
 from chartlens.session import written
 
-#: Market key of the cells of all markets together.
-EVERY_KEY = "\u0000every"
 #: Release days whose cells make a group: fewer for all markets together, which most requests read.
 EVERY_DAYS, MARKET_DAYS = 366, 3660
 #: Most (track, release date) rows of one market that a task holds.
 TRACKS_TOGETHER = 1_000_000
 #: Popularity values beyond 0 to 100 match the same requests on either side, so 104 bits tell all apart; a word holds 62.
 WORD = 62
-RANGE = ["pop_from", "pop_to", "rel_from", "rel_to"]
-
-
-def asked_ranges(parsed: DataFrame) -> DataFrame:
-    """One row per request, rectangle of popularity and release date, and market key to read."""
-    keys = F.coalesce(F.array_distinct("countries"), F.array(F.lit(EVERY_KEY)))
-    return request_ranges(parsed).select("request_id", F.explode(keys).alias("_mkey"), *RANGE)
 
 
 def _group_days() -> Column:
@@ -167,7 +158,7 @@ def matched_tracks(chart: DataFrame, parsed: DataFrame) -> DataFrame:
                      .groupBy("_mkey", "track_id", "day").agg(*words), "request-tracks")
     largest = tracks.groupBy("_mkey").count().agg(F.max("count")).first()[0] or 0
     parts = largest // TRACKS_TOGETHER + 1
-    ranges = (_fan_out(request_ranges(parsed), tracks.select("_mkey")).select("_mkey", "request_id", *RANGE)
+    ranges = (_fan_out(request_ranges(parsed), tracks.select("_mkey")).select("_mkey", "request_id", "pop_from", "pop_to", "rel_from", "rel_to")
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
 
     def wanted(low: int, high: int) -> tuple[int, int]:

@@ -183,3 +183,15 @@ def test_range_sums_read_the_same_as_a_scan(spark):
     for r in asked.itertuples():
         part = cells[(cells._mkey == "a") & cells.popularity.between(r.pop_from, r.pop_to) & cells.rel.between(r.rel_from, r.rel_to)]
         assert got[r.request_id] == part.n.sum()
+
+
+def test_an_index_finds_the_first_rows_of_ranges():
+    """Made-up rows; wide ranges are read from the front, narrow ones by the index."""
+    rng = np.random.default_rng(6)
+    pop, day = rng.integers(0, 101, 20_000), rng.integers(0, 3000, 20_000)
+    index = flt.RangeIndex(pop, day)
+    for ranges in ((0, 100, 0, 3000), (40, 42, 100, 130), (0, 100, 7, 7), (50, 49, 0, 3000), (99, flt.NULL_PLACE, -flt.NULL_PLACE, 2000)):
+        low, high, first, last = ranges
+        expected = np.flatnonzero((pop >= low) & (pop <= high) & (day >= first) & (day <= last))
+        for n in (1, 50, 30_000):
+            assert list(index.first(n, *ranges)) == list(expected[:n])
