@@ -50,6 +50,19 @@ def test_selectors_side_by_side(spark, folder, monkeypatch):
         assert sorted(r[:2] for r in got[method]) == own and len(own) == 10
 
 
+def test_selectors_share_one_packed_table(spark, telling_chart, tmp_path, monkeypatch):
+    """The forests are replaced by made-up importances; only the preparation is real."""
+    telling_chart.write.parquet(str(tmp_path / "chart_entries.parquet"))
+    calls, pack = [], selection.packed
+    for module in (selection, selection.ml):
+        monkeypatch.setattr(module, "packed", lambda *a: calls.append(a[1]) or pack(*a))
+    monkeypatch.setattr(selection.ml, "forest_regressor_fit", lambda rows, features, *_, **__: [(f, 1 / len(features)) for f in features])
+    got = selection.compare_selectors(spark, str(tmp_path)).groupBy("method").count().collect()
+    features = selection.model_features(telling_chart)
+    assert calls == [features]
+    assert dict(map(tuple, got)) == {"k_best_f": 10, "correlation": 10, "forest": 10, "rfe": len(features)}
+
+
 def test_tables_of_the_hit_model(spark, folder):
     small = dict(trees=5, depth=4)
     scored = tracks.global_hit_classifier(spark, folder, **small).toPandas()
