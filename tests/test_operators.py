@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.columns import clean_text, release_date, round_half_even
 from chartlens.functions.stats import normal_two_sided, student_t_two_sided
 from chartlens.operators import groups
-from chartlens.operators.correlation import correlation_matrix, correlation_pairs
+from chartlens.operators.correlation import _matrices, correlation_matrix, correlation_pairs
 from chartlens.operators.ordered import forward_fill, stride_sample, with_positions, with_range_bucket
 from chartlens.operators.profile import binned_counts, equal_width_histogram
 from chartlens.operators.quantiles import exact_quantiles
@@ -241,3 +241,10 @@ def test_quantiles_join_ranges_of_values(spark):
     for key, part in ((None, [v for i, v in enumerate(values) if i % 3]), ("g", values[::3])):
         assert got[key].n == len(part)
         assert [got[key][f"q{i}"] for i in range(len(probs))] == pytest.approx(list(np.quantile(part, probs)))
+
+
+def test_moments_are_the_same_with_and_without_an_empty_row():
+    x = np.random.default_rng(6).random((50, 4))
+    pairs = np.triu_indices(4)
+    whole, gappy = (_matrices(table, *pairs) for table in (x, np.vstack([x, np.full((1, 4), np.nan)])))
+    assert whole.keys() == gappy.keys() and all(whole[k] == pytest.approx(gappy[k]) for k in whole)
